@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from catalog_rank.functions.text import tag_name_py
 from catalog_rank.operators import batch, clean, index, match, profile, rank, ratings
 from catalog_rank.operators.match import Request
+from catalog_rank.plans.example import EXAMPLE_CAP, EXAMPLE_GENRE, EXAMPLE_GENRES, EXAMPLE_K, EXAMPLE_NAMES
 from catalog_rank.plans.catalog_job import catalog_in_memory, publish_catalog, table_counts, table_preview
 from catalog_rank.sources.catalog import (
     Catalog,
@@ -31,12 +32,6 @@ from catalog_rank.sources.catalog import (
 from catalog_rank.sources.raw import input_cap, read_raw_table
 from catalog_rank.sources.workspace import fresh_location
 
-# The example request: two prolific people and two common genres.
-EXAMPLE_NAMES = "Taren Tovber, Lodraka Havnor"
-EXAMPLE_GENRES = "Drama, Romance"
-EXAMPLE_K = 10
-EXAMPLE_GENRE = "Drama"
-EXAMPLE_CAP = 200
 
 
 def _movie_meta(spark: SparkSession, raw_dir: str) -> DataFrame:
