@@ -37,8 +37,8 @@ def sql_year(x: str) -> str:
 
 
 def sql_title(x: str) -> str:
-    """Lower-case, then upper-case the first character of each space-separated word."""
-    return f"array_to_string(list_transform(string_split(lower({x}), ' '), lambda w: upper(w[1]) || w[2:]), ' ')"
+    """Upper-case the first character of each space-separated word, lower-case the rest."""
+    return f"array_to_string(list_transform(string_split({x}, ' '), lambda w: upper(w[1]) || lower(w[2:])), ' ')"
 
 
 def sql_collapse(x: str) -> str:

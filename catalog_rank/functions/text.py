@@ -70,14 +70,15 @@ def split_terms(c: Column, kind: str) -> Column:
 
 
 def _title_case_py(s: str) -> str:
-    # Lower-case everything, then title-case the first character of each word,
-    # words being separated by the ASCII space only.
-    chars = list(s.lower())
-    for i, ch in enumerate(chars):
-        if i == 0 or chars[i - 1] == " ":
-            titled = ch.title()
-            chars[i] = titled if len(titled) == 1 else ch
-    return "".join(chars)
+    # Each word, separated by the ASCII space only, is lower-cased as a whole
+    # (so context rules such as the final sigma see the word), then its first
+    # character is replaced by its title-case form (full Unicode mapping).
+    def word(w: str) -> str:
+        if not w:
+            return w
+        return w[0].title() + w.lower()[len(w[0].lower()):]
+
+    return " ".join(word(w) for w in s.split(" "))
 
 
 def name_key_py(s: str) -> str:

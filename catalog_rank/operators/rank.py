@@ -34,12 +34,14 @@ RANKED_COLUMNS = ("rank", *RESULT_COLUMNS)
 
 def rating_stats(items: DataFrame) -> DataFrame:
     """One row: count, mean, population deviation, least and greatest rating."""
-    return items.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.avg("vote_average").alias("mu"),
-        F.stddev_pop("vote_average").alias("sigma"),
-        F.min("vote_average").alias("lo"),
-        F.max("vote_average").alias("hi"),
+    moments = exact_rating_moments(items)
+    mu, sigma = _mean_and_deviation(F.col("n"), F.col("s1"), F.col("s2"))
+    return moments.select(
+        F.col("n"),
+        F.when(F.col("n") > 0, mu).alias("mu"),
+        F.when(F.col("n") > 0, sigma).alias("sigma"),
+        "lo",
+        "hi",
     )
 
 
@@ -55,16 +57,44 @@ def year_bounds(items: DataFrame) -> DataFrame:
     )
 
 
+# Ratings are summed as decimals with this many fractional digits: decimal sums
+# are exact, so the statistics do not depend on how rows are partitioned or
+# ordered, as a floating-point sum would.
+STATS_SCALE = 10
+
+
+def exact_rating_moments(rows: DataFrame) -> DataFrame:
+    """One row: n, exact decimal sum and sum of squares of the ratings, bounds, years."""
+    x = F.col("vote_average").cast(f"decimal({10 + STATS_SCALE},{STATS_SCALE})")
+    return rows.agg(
+        F.count("vote_average").alias("n"),
+        F.sum(x).alias("s1"),
+        F.sum(x * x).alias("s2"),
+        F.min("vote_average").alias("lo"),
+        F.max("vote_average").alias("hi"),
+        F.min("year").alias("ymin"),
+        F.max("year").alias("ymax"),
+    )
+
+
+def _mean_and_deviation(n: Column, s1: Column, s2: Column) -> tuple[Column, Column]:
+    mu = (s1 / n).cast("double")
+    variance = (s2 / n).cast("double") - mu * mu
+    return mu, F.sqrt(F.greatest(variance, F.lit(0.0)))
+
+
 def population_stats(rows: DataFrame) -> Column:
     """The ranking statistics of ``rows`` as one struct-valued scalar subquery."""
-    stats = rows.select(
+    moments = exact_rating_moments(rows)
+    mu, sigma = _mean_and_deviation(F.col("n"), F.col("s1"), F.col("s2"))
+    stats = moments.select(
         F.struct(
-            F.avg("vote_average").alias("mu"),
-            F.stddev_pop("vote_average").alias("sigma"),
-            F.min("vote_average").alias("lo"),
-            F.max("vote_average").alias("hi"),
-            F.min("year").alias("ymin"),
-            F.max("year").alias("ymax"),
+            mu.alias("mu"),
+            sigma.alias("sigma"),
+            F.col("lo"),
+            F.col("hi"),
+            F.col("ymin"),
+            F.col("ymax"),
         ).alias("stats")
     )
     return stats.scalar()
