@@ -64,11 +64,15 @@ def item_ids(items: DataFrame) -> DataFrame:
 
 
 def genre_hits(genre_index: DataFrame, genres: tuple[str, ...]) -> DataFrame:
-    """Per matched item, the number of distinct requested genres it carries."""
+    """Per matched item, the number of distinct requested genres it carries.
+
+    The set of matched genres per item is bounded by the number of requested
+    genres, so it aggregates in one pass with map-side partial sets.
+    """
     return (
         genre_index.where(F.col("genre").isin(list(genres)))
         .groupBy("movieId")
-        .agg(F.count_distinct("genre").alias("matched_genres"))
+        .agg(F.size(F.collect_set("genre")).cast("bigint").alias("matched_genres"))
     )
 
 
@@ -89,20 +93,53 @@ def name_hits(name_index: DataFrame, names: tuple[str, ...]) -> DataFrame:
     )
 
 
+def _genre_hit_rows(genre_index: DataFrame, genres: tuple[str, ...]) -> DataFrame:
+    return genre_index.where(F.col("genre").isin(list(genres))).select(
+        "movieId",
+        F.col("genre").alias("genre_hit"),
+        F.lit(None).cast("string").alias("name_hit"),
+        F.lit(False).alias("is_crew"),
+        F.lit(False).alias("is_cast"),
+    )
+
+
+def _name_hit_rows(name_index: DataFrame, names: tuple[str, ...]) -> DataFrame:
+    return name_index.where(F.col("name_key").isin(list(names))).select(
+        "movieId",
+        F.lit(None).cast("string").alias("genre_hit"),
+        F.col("name_key").alias("name_hit"),
+        "is_crew",
+        "is_cast",
+    )
+
+
+def hit_counts(hits: DataFrame, keys: list[str]) -> DataFrame:
+    """The four match counts per key from tagged genre and name hit rows.
+
+    Genre and name hits are unioned and aggregated once, so all counts come
+    from a single shuffle of the hits. A name hit is one (movieId, name_key)
+    index row, so counting rows counts distinct names; genre hits may repeat
+    with repeated item rows and are counted as a set.
+    """
+    return hits.groupBy(*keys).agg(
+        F.size(F.collect_set("genre_hit")).cast("bigint").alias("matched_genres"),
+        F.count("name_hit").alias("matched_names"),
+        F.count_if(F.col("is_crew") & F.col("name_hit").isNotNull()).alias("matched_crew"),
+        F.count_if(F.col("is_cast") & F.col("name_hit").isNotNull()).alias("matched_cast_only"),
+    )
+
+
 def request_hits(catalog: Catalog, request: Request) -> DataFrame | None:
     """All match counts of the items hit by at least one term; None without terms."""
     parts: list[DataFrame] = []
     if request.genres:
-        parts.append(genre_hits(catalog.genre_index, request.genres))
+        parts.append(_genre_hit_rows(catalog.genre_index, request.genres))
     if request.names:
-        parts.append(name_hits(catalog.name_index, request.names))
+        parts.append(_name_hit_rows(catalog.name_index, request.names))
     if not parts:
         return None
-    hits = parts[0] if len(parts) == 1 else parts[0].join(parts[1], "movieId", "full_outer")
-    return hits.select(
-        "movieId",
-        *(F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) if c in hits.columns else F.lit(0).cast("bigint").alias(c) for c in COUNT_COLUMNS),
-    )
+    hits = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    return hit_counts(hits.where(F.col("movieId").isNotNull()), ["movieId"])
 
 
 def with_match_counts(df: DataFrame, hits: DataFrame | None) -> DataFrame:

@@ -26,28 +26,24 @@ def valid_ratings(ratings: DataFrame) -> DataFrame:
 
 
 def item_rating_stats(ratings: DataFrame) -> DataFrame:
-    """Per movie: ratings, distinct raters, mean rating, first and last rating time."""
-    rows = valid_ratings(ratings)
-    totals = rows.groupBy("movieId").agg(
-        F.count(F.lit(1)).alias("n_ratings"),
-        F.avg("rating").alias("mean_rating"),
+    """Per movie: ratings, distinct raters, mean rating, first and last rating time.
+
+    Two aggregation levels over one scan: per (movie, user) pair, then per
+    movie. Distinct raters are the pairs with a user id, so no second pass
+    over the events and no row expansion is needed for the distinct count.
+    """
+    pairs = valid_ratings(ratings).groupBy("movieId", "userId").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum("rating").alias("total"),
         F.min("ts").alias("first_ts"),
         F.max("ts").alias("last_ts"),
     )
-    users = (
-        rows.where(F.col("userId").isNotNull())
-        .select("movieId", "userId")
-        .distinct()
-        .groupBy("movieId")
-        .agg(F.count(F.lit(1)).alias("n_users"))
-    )
-    return totals.join(users, "movieId", "left").select(
-        "movieId",
-        "n_ratings",
-        F.coalesce(F.col("n_users"), F.lit(0)).cast("bigint").alias("n_users"),
-        "mean_rating",
-        "first_ts",
-        "last_ts",
+    return pairs.groupBy("movieId").agg(
+        F.sum("n").alias("n_ratings"),
+        F.count("userId").alias("n_users"),
+        (F.sum("total") / F.sum("n")).alias("mean_rating"),
+        F.min("first_ts").alias("first_ts"),
+        F.max("last_ts").alias("last_ts"),
     )
 
 
@@ -68,10 +64,9 @@ def rating_orphans(ratings: DataFrame, items: DataFrame) -> DataFrame:
     known = items.where(F.col("movieId").isNotNull()).select("movieId")
     per_movie = (
         ratings.where(F.col("movieId").isNotNull())
+        .groupBy("movieId", "userId")
+        .agg(F.count(F.lit(1)).alias("n"))
         .groupBy("movieId")
-        .agg(
-            F.count(F.lit(1)).alias("n_ratings"),
-            F.count_distinct("userId").alias("n_users"),
-        )
+        .agg(F.sum("n").alias("n_ratings"), F.count("userId").alias("n_users"))
     )
     return per_movie.join(known, "movieId", "left_anti")

@@ -25,8 +25,8 @@ from catalog_rank.sources.catalog import (
     read_catalog,
     read_genre_index,
     read_table,
-    write_clustered,
     write_genre_index,
+    write_sorted,
     write_table,
 )
 from catalog_rank.sources.raw import input_cap, read_raw_table
@@ -158,7 +158,7 @@ def credit_rejects(spark: SparkSession, raw_dir: str) -> DataFrame:
 def ingest_ratings(spark: SparkSession, raw_dir: str, location: str | None = None) -> DataFrame:
     """Type the raw rating rows and write them as the Ratings table, replacing any earlier one."""
     location = location or fresh_location(spark, "ratings")
-    write_clustered(_ratings(spark, raw_dir), location, ["movieId"])
+    write_sorted(_ratings(spark, raw_dir), location, ["movieId"])
     return spark.read.schema("userId bigint, movieId bigint, rating double, ts timestamp").parquet(location)
 
 

@@ -2,8 +2,9 @@
 
 Tables are written with a layout chosen for the searches that read them:
 
-* ``Movies`` and ``Roles`` are range-partitioned and sorted by ``movieId``, so
-  files have balanced sizes and a lookup by id can skip row groups.
+* ``Movies`` and ``Roles`` keep the partitioning they were computed with (no
+  extra shuffle) and are sorted by ``movieId`` within each file, which helps
+  compression and lets a lookup by id skip row groups.
 * ``GenreIndex`` is split into one directory per genre, so a genre lookup reads
   only its directory. Rows are range-partitioned by (genre, movieId) first: a
   genre holding a large share of the rows spreads over several writer tasks
@@ -134,12 +135,17 @@ def write_genre_index(genre_index: DataFrame, path: str, mode: str = "overwrite"
     write_table(clustered, path, mode, partition_by=["genre"])
 
 
+def write_sorted(df: DataFrame, path: str, keys: list[str], mode: str = "overwrite") -> None:
+    """Write ``df`` in its current partitioning, each file sorted by ``keys``."""
+    write_table(df.sortWithinPartitions(*keys), path, mode)
+
+
 def write_movies(movies: DataFrame, location: str) -> None:
-    write_clustered(movies, table_path(location, "Movies"), ["movieId"])
+    write_sorted(movies, table_path(location, "Movies"), ["movieId"])
 
 
 def write_roles(roles: DataFrame, location: str) -> None:
-    write_clustered(roles, table_path(location, "Roles"), ["movieId"])
+    write_sorted(roles, table_path(location, "Roles"), ["movieId"])
 
 
 def write_name_index(name_index: DataFrame, location: str) -> None:

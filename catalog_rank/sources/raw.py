@@ -37,8 +37,22 @@ RATING_COLUMNS = ("userId", "movieId", "rating", "timestamp")
 
 
 def read_raw_table(spark: SparkSession, raw_dir: str, name: str) -> DataFrame:
-    """A raw input stored as ``<raw_dir>/<name>.parquet``."""
-    return spark.read.parquet(f"{raw_dir.rstrip('/')}/{name}.parquet")
+    """A raw input stored as ``<raw_dir>/<name>.parquet``, spread for parallel parsing."""
+    return spread(spark.read.parquet(f"{raw_dir.rstrip('/')}/{name}.parquet"))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a raw input over the cluster when it arrives in too few partitions.
+
+    A raw export held in one file (or one row group, or one multi-line CSV)
+    is read by one task, and parsing its nested cells would then run serially.
+    Inputs that already have at least as many partitions as the cluster has
+    cores, as large inputs do, are left as they are: no shuffle is added.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= parallelism:
+        return df
+    return df.repartition(parallelism)
 
 
 def _empty_as_null(df: DataFrame, columns: Sequence[str] | None) -> DataFrame:
@@ -66,7 +80,7 @@ def read_csv_multiline(
         .option("inferSchema", False)
         .csv(path)
     )
-    return _empty_as_null(df, columns)
+    return spread(_empty_as_null(df, columns))
 
 
 def read_csv_lines(
