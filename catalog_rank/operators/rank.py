@@ -1,11 +1,12 @@
 """Scoring and top-k ranking of candidates for one request.
 
-The population statistics (rating mean and deviation, year bounds) are one
-aggregate row used as a scalar subquery: Spark runs the aggregate once, with
-partial aggregation, and feeds the values to the scoring projection. There is
-no driver round trip and no join with the statistics row. The top k uses
-``orderBy(...).limit(k)``, which Spark executes as a per-partition top k
-followed by one merge of at most k rows per partition.
+The population statistics (rating mean and deviation, year bounds) form one
+row. A published catalog stores that row, so a search reads it instead of
+scanning every item a second time; for an in-memory catalog, or the survivors
+of a strict search, it is an aggregate used as a scalar subquery, which Spark
+runs once with partial aggregation. Neither needs a join with the statistics.
+The top k uses ``orderBy(...).limit(k)``, which Spark executes as a
+per-partition top k followed by one merge of at most k rows per partition.
 """
 
 from __future__ import annotations
@@ -34,15 +35,7 @@ RANKED_COLUMNS = ("rank", *RESULT_COLUMNS)
 
 def rating_stats(items: DataFrame) -> DataFrame:
     """One row: count, mean, population deviation, least and greatest rating."""
-    moments = exact_rating_moments(items)
-    mu, sigma = _mean_and_deviation(F.col("n"), F.col("s1"), F.col("s2"))
-    return moments.select(
-        F.col("n"),
-        F.when(F.col("n") > 0, mu).alias("mu"),
-        F.when(F.col("n") > 0, sigma).alias("sigma"),
-        "lo",
-        "hi",
-    )
+    return ranking_stats(items).select("n", "mu", "sigma", "lo", "hi")
 
 
 def year_bounds(items: DataFrame) -> DataFrame:
@@ -83,23 +76,43 @@ def _mean_and_deviation(n: Column, s1: Column, s2: Column) -> tuple[Column, Colu
     return mu, F.sqrt(F.greatest(variance, F.lit(0.0)))
 
 
-def population_stats(rows: DataFrame) -> Column:
-    """The ranking statistics of ``rows`` as one struct-valued scalar subquery."""
+STATS_FIELDS = ("mu", "sigma", "lo", "hi", "ymin", "ymax")
+
+
+def ranking_stats(rows: DataFrame) -> DataFrame:
+    """One row: count, mean, deviation, rating bounds and year bounds of ``rows``."""
     moments = exact_rating_moments(rows)
     mu, sigma = _mean_and_deviation(F.col("n"), F.col("s1"), F.col("s2"))
-    stats = moments.select(
-        F.struct(
-            mu.alias("mu"),
-            sigma.alias("sigma"),
-            F.col("lo"),
-            F.col("hi"),
-            F.col("ymin"),
-            F.col("ymax"),
-        ).alias("stats")
+    return moments.select(
+        "n",
+        F.when(F.col("n") > 0, mu).alias("mu"),
+        F.when(F.col("n") > 0, sigma).alias("sigma"),
+        "lo",
+        "hi",
+        "ymin",
+        "ymax",
     )
+
+
+def population_stats(rows: DataFrame) -> Column:
+    """The ranking statistics of ``rows`` as one struct-valued scalar subquery."""
+    stats = ranking_stats(rows).select(F.struct(*STATS_FIELDS).alias("stats"))
     return stats.scalar()
 
 
+def catalog_stats(catalog: Catalog) -> Column:
+    """The ranking statistics of a catalog's whole population.
+
+    A published catalog stores them as one row, read here as literals; an
+    in-memory catalog computes them as a scalar subquery over its items.
+    """
+    if catalog.stats is None:
+        return population_stats(population(catalog.movies))
+    row = catalog.stats.first()
+    types = {"mu": "double", "sigma": "double", "lo": "double", "hi": "double", "ymin": "int", "ymax": "int"}
+    return F.struct(*(F.lit(row[f] if row else None).cast(types[f]).alias(f) for f in STATS_FIELDS))
+
+
 def _year_terms(stats: Column) -> tuple[Column, Column]:
     ymin = F.coalesce(stats.getField("ymin"), F.lit(DEFAULT_MIN_YEAR))
     ymax = F.coalesce(stats.getField("ymax"), F.lit(DEFAULT_MAX_YEAR))
@@ -187,9 +200,9 @@ def scored_candidates(
         stats = population_stats(cands)
     else:
         cands = candidates(catalog, request, cast_only)
-        # Soft matching keeps every item, so the statistics come from the items
-        # directly and do not depend on the request.
-        stats = population_stats(population(catalog.movies))
+        # Soft matching keeps every item, so the statistics are those of the
+        # whole catalog and do not depend on the request.
+        stats = catalog_stats(catalog)
     return score_candidates(cands, F.lit(request.n_names), F.lit(request.n_genres), stats, weights)
 
 
@@ -217,14 +230,14 @@ def search(
 def zscores(catalog: Catalog) -> DataFrame:
     """Rating z-score of each candidate row against all candidates."""
     pop = population(catalog.movies)
-    featured = with_features(pop, population_stats(pop))
+    featured = with_features(pop, catalog_stats(catalog))
     return featured.select("movieId", "vote_average", "rating_z")
 
 
 def recencies(catalog: Catalog) -> DataFrame:
     """Recency of each candidate row between the population's year bounds."""
     pop = population(catalog.movies)
-    featured = with_features(pop, population_stats(pop))
+    featured = with_features(pop, catalog_stats(catalog))
     return featured.select("movieId", "year", "recency")
 
 

@@ -14,7 +14,10 @@ from pyspark.sql import functions as F
 
 from catalog_rank.operators.clean import build_roles, clean_items
 from catalog_rank.operators.index import crew_index, genre_index, name_index
+from catalog_rank.operators.match import population
+from catalog_rank.operators.rank import ranking_stats
 from catalog_rank.sources.catalog import (
+    STATS_TABLE,
     TABLE_NAMES,
     Catalog,
     read_if_present,
@@ -25,6 +28,7 @@ from catalog_rank.sources.catalog import (
     write_movies,
     write_name_index,
     write_roles,
+    write_table,
 )
 from catalog_rank.sources.raw import input_cap
 
@@ -48,12 +52,14 @@ def publish_catalog(
 
     ``cap`` limits each raw input to that many rows before cleaning, for trial
     runs (0 or None: no cap). Every table is overwritten, so nothing of an
-    earlier run at ``location`` survives. Returns the row counts read back.
+    earlier run at ``location`` survives. The one-row ranking statistics of
+    the items are stored beside them. Returns the row counts read back.
     """
     write_movies(clean_items(input_cap(movie_meta, cap)), location)
     write_roles(build_roles(input_cap(credit_rows, cap), repair), location)
 
     stored_movies = read_table(spark, location, "Movies")
+    write_table(ranking_stats(population(stored_movies)), table_path(location, STATS_TABLE))
     write_genre_index(genre_index(stored_movies), table_path(location, "GenreIndex"))
     stored_roles = read_table(spark, location, "Roles")
     write_name_index(name_index(stored_roles), location)

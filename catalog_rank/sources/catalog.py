@@ -12,6 +12,10 @@ Tables are written with a layout chosen for the searches that read them:
 * ``ActorIndex`` and ``CrewIndex`` are range-partitioned and sorted by
   ``name_key``, so an ``IN`` filter on names skips most row groups.
 
+Beside the five tables, ``RankingStats`` holds one row of population
+statistics of ``Movies`` (rating moments and bounds, year bounds). Searches
+read that row instead of scanning every item again.
+
 The number of output partitions follows the session's shuffle settings and
 adaptive execution, so it grows with the data instead of being fixed.
 Reads use explicit schemas; nothing is inferred.
@@ -79,7 +83,22 @@ CREW_INDEX_SCHEMA = T.StructType(
     ]
 )
 
+RANKING_STATS_SCHEMA = T.StructType(
+    [
+        T.StructField("n", T.LongType()),
+        T.StructField("mu", T.DoubleType()),
+        T.StructField("sigma", T.DoubleType()),
+        T.StructField("lo", T.DoubleType()),
+        T.StructField("hi", T.DoubleType()),
+        T.StructField("ymin", T.IntegerType()),
+        T.StructField("ymax", T.IntegerType()),
+    ]
+)
+
+STATS_TABLE = "RankingStats"
+
 STORED_SCHEMAS = {
+    STATS_TABLE: RANKING_STATS_SCHEMA,
     "Movies": MOVIES_SCHEMA,
     "Roles": ROLES_SCHEMA,
     "GenreIndex": GENRE_INDEX_STORED_SCHEMA,
@@ -97,6 +116,7 @@ class Catalog:
     genre_index: DataFrame
     name_index: DataFrame
     crew_index: DataFrame
+    stats: DataFrame | None = None
 
     def table(self, name: str) -> DataFrame:
         return {
@@ -174,7 +194,8 @@ def read_genre_index(spark: SparkSession, path: str) -> DataFrame:
 
 def read_catalog(spark: SparkSession, location: str) -> Catalog:
     """Open the published catalog tables; only schemas and file listings are read."""
-    return Catalog(*(read_table(spark, location, name) for name in TABLE_NAMES))
+    tables = [read_table(spark, location, name) for name in TABLE_NAMES]
+    return Catalog(*tables, stats=read_if_present(spark, location, STATS_TABLE))
 
 
 def read_if_present(spark: SparkSession, location: str, name: str) -> DataFrame | None:
