@@ -47,16 +47,25 @@ def publish_catalog(
     location: str,
     cap: int | None = None,
     repair: bool = True,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Ingest raw movie and credit rows and write the five catalog tables.
 
     ``cap`` limits each raw input to that many rows before cleaning, for trial
     runs (0 or None: no cap). Every table is overwritten, so nothing of an
     earlier run at ``location`` survives. The one-row ranking statistics of
-    the items are stored beside them. Returns the row counts read back.
+    the items are stored beside them. ``partitions`` fixes the number of
+    files of ``Movies`` and ``Roles`` (hash-clustered by ``movieId``); by
+    default they keep the partitioning they were computed with. Returns the
+    row counts read back.
     """
-    write_movies(clean_items(input_cap(movie_meta, cap)), location)
-    write_roles(build_roles(input_cap(credit_rows, cap), repair), location)
+    movies = clean_items(input_cap(movie_meta, cap))
+    roles = build_roles(input_cap(credit_rows, cap), repair)
+    if partitions:
+        movies = movies.repartition(partitions, "movieId")
+        roles = roles.repartition(partitions, "movieId")
+    write_movies(movies, location)
+    write_roles(roles, location)
 
     stored_movies = read_table(spark, location, "Movies")
     write_table(ranking_stats(population(stored_movies)), table_path(location, STATS_TABLE))
