@@ -19,20 +19,6 @@ from catalog_rank.sources.catalog import Catalog
 
 COUNT_COLUMNS = ("matched_genres", "matched_names", "matched_crew", "matched_cast_only")
 
-CANDIDATE_COLUMNS = (
-    "movieId",
-    "matched_genres",
-    "matched_names",
-    "matched_actors",
-    "matched_crew",
-    "title",
-    "year",
-    "genres",
-    "vote_average",
-    "vote_count",
-)
-
-
 @dataclass(frozen=True)
 class Request:
     """Normalized, deduplicated terms of one search request."""

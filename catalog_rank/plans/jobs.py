@@ -24,7 +24,6 @@ from catalog_rank.sources.catalog import (
     Catalog,
     read_catalog,
     read_genre_index,
-    read_table,
     write_genre_index,
     write_sorted,
     write_table,
@@ -429,8 +428,3 @@ def request_matches(spark: SparkSession, raw_dir: str) -> DataFrame:
 def search_batch(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Publish the catalog, then answer every row of the requests table in one job."""
     return batch.search_batch(published_catalog(spark, raw_dir), _search_requests(spark, raw_dir))
-
-
-def stored_table(spark: SparkSession, location: str, name: str) -> DataFrame:
-    """One table of a published catalog."""
-    return read_table(spark, location, name)
