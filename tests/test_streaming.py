@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import time
 from collections import Counter
 
 from oracle import normalize
@@ -69,3 +70,20 @@ def test_stream_statistics_equal_batch_statistics(spark, scratch):
     assert got == expected
     movie5 = next(r for r in read_rating_stats(spark, table).collect() if r.movieId == 5)
     assert (movie5.n_ratings, movie5.n_users) == (5, 3)
+
+
+def test_stop_mid_stream_then_resume(spark, scratch):
+    source, table, progress = (os.path.join(scratch, n) for n in ("source", "table", "progress"))
+    for wave in (WAVE_1, WAVE_2, WAVE_3):
+        deliver(spark, wave, source)
+    running = start_ratings_ingest(
+        spark, source, table, progress, max_files_per_trigger=1, available_now=False, interval="0 seconds"
+    )
+    deadline = time.time() + 120
+    while time.time() < deadline and not any(p["numInputRows"] > 0 for p in running.recentProgress):
+        time.sleep(0.2)
+    running.stop()
+    start_ratings_ingest(spark, source, table, progress, max_files_per_trigger=1).awaitTermination()
+    expected = clean_ratings(spark.createDataFrame(WAVE_1 + WAVE_2 + WAVE_3, RAW_RATING_SCHEMA))
+    got = Counter(normalize(tuple(r)) for r in read_ratings_table(spark, table).collect())
+    assert got == Counter(normalize(tuple(r)) for r in expected.collect())
