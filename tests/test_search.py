@@ -8,7 +8,14 @@ from handmade import raw_tables
 from oracle import normalize
 
 from catalog_rank.operators.batch import normalize_terms, search_batch
-from catalog_rank.operators.match import Request, candidates
+from catalog_rank.operators.match import (
+    Request,
+    candidates,
+    match_all_genres,
+    match_all_names,
+    population,
+    strict_candidates,
+)
 from catalog_rank.operators.rank import search
 from catalog_rank.plans.catalog_job import catalog_in_memory
 from catalog_rank.sources.raw import read_raw_table
@@ -146,3 +153,24 @@ def test_partition_count_does_not_change_results(spark):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", previous)
     assert normalize(before) == normalize(after)
+
+
+def test_strict_population_is_soft_rows_with_full_fractions(spark):
+    raw_dir = data_dir("sf0.01")
+    catalog = tables_catalog(spark, raw_dir)
+    for names, genres in [("Taren Tovber, Lodraka Havnor", "Drama, Romance"), ("Taren Tovber", None), (None, "Drama")]:
+        request = Request.parse(names, genres)
+        soft = candidates(catalog, request)
+        full = soft
+        if request.names:
+            full = full.where(f"matched_names = {request.n_names}")
+        if request.genres:
+            full = full.where(f"matched_genres = {request.n_genres}")
+        strict = strict_candidates(catalog, request)
+        assert sorted(normalize(tuple(r)) for r in strict.collect()) == sorted(normalize(tuple(r)) for r in full.collect())
+        assert full.count() == match_all_ids(catalog, request)
+
+
+def match_all_ids(catalog, request):
+    ids = match_all_names(catalog, request).join(match_all_genres(catalog, request), "movieId")
+    return population(catalog.movies).join(ids, "movieId", "left_semi").count()
