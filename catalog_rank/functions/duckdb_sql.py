@@ -1,7 +1,7 @@
 """SQL fragments that restate the column rules in DuckDB, for reference queries.
 
-The reference queries state what each job returns in a second engine, so tests
-can compare the Spark result with an independent computation over the same raw
+These statements say what each job returns in a second engine, so tests can
+compare the Spark result with an independent computation over the same raw
 tables. They are written from the rules, not translated from the Spark
 expressions: DuckDB uses RE2 regular expressions, has no ``initcap`` and reads
 JSON strictly, so nested cells are tokenized and rewritten to JSON here.

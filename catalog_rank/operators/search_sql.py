@@ -1,7 +1,7 @@
 """Reference SQL (DuckDB) for matching, scoring and ranked search.
 
-The reference ranks the full requests-by-items product, which is the plain
-statement of the semantics; the Spark jobs avoid that product.
+These statements rank the full requests-by-items product, which is the plain
+statement of the ranking rules; the Spark jobs avoid that product.
 """
 
 from __future__ import annotations
