@@ -49,8 +49,13 @@ def spread(df: DataFrame) -> DataFrame:
     Inputs that already have at least as many partitions as the cluster has
     cores, as large inputs do, are left as they are: no shuffle is added.
     """
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= parallelism:
+    try:
+        parallelism = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the input as read.
+        return df
+    if partitions >= parallelism:
         return df
     return df.repartition(parallelism)
 
