@@ -76,38 +76,47 @@ def published_catalog(spark: SparkSession, raw_dir: str, location: str | None =
 
 
 def clean_items(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Catalog items typed from raw movie rows; ratings outside [0, 10] are dropped."""
     return _items(spark, raw_dir)
 
 
 def lenient_cast(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Raw id, rating and vote-count text beside their lenient numeric readings."""
     return clean.lenient_cast_report(_movie_meta(spark, raw_dir))
 
 
 def range_filter(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Raw movie rows whose rating reads as a number from 0 to 10, unchanged."""
     return clean.range_filter(_movie_meta(spark, raw_dir))
 
 
 def extract_year(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Release date text and the year read from its four leading digits."""
     return clean.release_years(_movie_meta(spark, raw_dir))
 
 
 def parse_nested(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Credit rows with their cast and crew cells parsed into typed record arrays."""
     return clean.parse_credit_cells(_credit_rows(spark, raw_dir))
 
 
 def tag_names(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Each raw movie's genres cell as its ordered list of title-cased genre names."""
     return clean.tag_names(_movie_meta(spark, raw_dir))
 
 
 def flatten_cast(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """One actor row per cast record with a movie id, a person id and a name."""
     return clean.flatten_cast(_credit_rows(spark, raw_dir))
 
 
 def flatten_crew(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """One crew row per crew record with a movie id, a person id and a name."""
     return clean.flatten_crew(_credit_rows(spark, raw_dir))
 
 
 def build_roles(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The Roles table: cast and crew merged, display names, one row per role key."""
     return _roles(spark, raw_dir)
 
 
@@ -117,18 +126,22 @@ def dedupe_movie_rows(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def display_names(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Each distinct credited name with its trimmed, title-cased display form."""
     return clean.display_names(_credit_rows(spark, raw_dir))
 
 
 def name_keys(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Each distinct credited name with the key that name matching uses."""
     return clean.name_keys(_credit_rows(spark, raw_dir))
 
 
 def clean_ratings(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Typed rating events (user, movie, rating, exact instant), nothing written."""
     return _ratings(spark, raw_dir)
 
 
 def epoch_to_timestamp(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Raw timestamp text, the whole epoch seconds read from it, and the instant."""
     return clean.epoch_report(_rating_rows(spark, raw_dir))
 
 
@@ -151,6 +164,7 @@ def movie_rejects(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def credit_rejects(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """How many cast and crew cells and records ingest drops, by kind and cause."""
     return clean.credit_rejects(_credit_rows(spark, raw_dir))
 
 
@@ -165,14 +179,17 @@ def ingest_ratings(spark: SparkSession, raw_dir: str, location: str | None = Non
 
 
 def genre_index(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The genre-to-item index; an untagged item gets one null-genre row."""
     return index.genre_index(_items(spark, raw_dir))
 
 
 def name_index(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The name-to-item index over cast and crew, with cast and crew flags."""
     return index.name_index(_roles(spark, raw_dir))
 
 
 def crew_index(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The name-to-item index over crew roles, with job and department."""
     return index.crew_index(_roles(spark, raw_dir))
 
 
@@ -247,22 +264,27 @@ def parquet_roundtrip(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def genre_counts(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Index rows and distinct items per genre tag: the size of each genre partition."""
     return profile.genre_counts(index.genre_index(_items(spark, raw_dir)))
 
 
 def person_credits(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per name key, items crediting it in any role, in cast and in crew."""
     return profile.person_credits(index.name_index(_roles(spark, raw_dir)))
 
 
 def orphan_credits(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Credited movie ids with no catalog item, with their roles and people."""
     return profile.orphan_credits(_roles(spark, raw_dir), _items(spark, raw_dir))
 
 
 def duplicate_movie_ids(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Movie ids held by several item rows, which search returns repeatedly."""
     return profile.duplicate_movie_ids(_items(spark, raw_dir))
 
 
 def namesakes(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Name keys held by several person ids, which name matching merges."""
     return profile.namesakes(_roles(spark, raw_dir))
 
 
@@ -270,14 +292,17 @@ def namesakes(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def item_rating_stats(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per movie: ratings, distinct raters, mean rating, first and last rating time."""
     return ratings.item_rating_stats(_ratings(spark, raw_dir))
 
 
 def approx_item_raters(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per movie, a sketch estimate of its distinct raters, cheap at any volume."""
     return ratings.approx_item_raters(_ratings(spark, raw_dir))
 
 
 def rating_orphans(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Rating events whose movie is not in the catalog, counted per movie id."""
     return ratings.rating_orphans(_ratings(spark, raw_dir), _items(spark, raw_dir))
 
 
@@ -289,28 +314,34 @@ def _request(names: str | None, genres: str | None) -> Request:
 
 
 def match_genres(spark: SparkSession, raw_dir: str, genres: str | None = EXAMPLE_GENRES) -> DataFrame:
+    """Every item id with the number of distinct requested genres it carries."""
     return match.match_genres(_catalog(spark, raw_dir), _request(None, genres))
 
 
 def match_names(spark: SparkSession, raw_dir: str, names: str | None = EXAMPLE_NAMES) -> DataFrame:
+    """Every item id with the number of distinct requested names in its credits."""
     return match.match_names(_catalog(spark, raw_dir), _request(names, None))
 
 
 def role_hits(spark: SparkSession, raw_dir: str, names: str | None = EXAMPLE_NAMES) -> DataFrame:
+    """Every item id with requested names found in any role, in crew, in cast only."""
     return match.role_hits(_catalog(spark, raw_dir), _request(names, None))
 
 
 def match_all_genres(spark: SparkSession, raw_dir: str, genres: str | None = EXAMPLE_GENRES) -> DataFrame:
+    """Item ids carrying every requested genre."""
     return match.match_all_genres(_catalog(spark, raw_dir), _request(None, genres))
 
 
 def match_all_names(spark: SparkSession, raw_dir: str, names: str | None = EXAMPLE_NAMES) -> DataFrame:
+    """Item ids whose cast or crew credits every requested name."""
     return match.match_all_names(_catalog(spark, raw_dir), _request(names, None))
 
 
 def candidates(
     spark: SparkSession, raw_dir: str, names: str | None = EXAMPLE_NAMES, genres: str | None = EXAMPLE_GENRES
 ) -> DataFrame:
+    """Every item row with an id, its four match counts and its metadata."""
     return match.candidates(_catalog(spark, raw_dir), _request(names, genres))
 
 
@@ -325,34 +356,41 @@ def candidate_count(
 def match_fraction(
     spark: SparkSession, raw_dir: str, names: str | None = EXAMPLE_NAMES, genres: str | None = EXAMPLE_GENRES
 ) -> DataFrame:
+    """Share of the requested names and genres each candidate matches."""
     return rank.match_fractions(_catalog(spark, raw_dir), _request(names, genres))
 
 
 def rating_stats(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Count, mean, population deviation and bounds of item ratings."""
     return rank.rating_stats(match.population(_items(spark, raw_dir)))
 
 
 def year_bounds(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Earliest and latest release year of the items, with their defaults."""
     return rank.year_bounds(match.population(_items(spark, raw_dir)))
 
 
 def zscore(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Each item row's rating z-score against all items."""
     return rank.zscores(_catalog(spark, raw_dir))
 
 
 def minmax_scale(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Each item row's recency: its year scaled between the items' bounds."""
     return rank.recencies(_catalog(spark, raw_dir))
 
 
 def weighted_score(
     spark: SparkSession, raw_dir: str, names: str | None = EXAMPLE_NAMES, genres: str | None = EXAMPLE_GENRES
 ) -> DataFrame:
+    """Each candidate's weighted score for the request."""
     return rank.weighted_scores(_catalog(spark, raw_dir), _request(names, genres))
 
 
 def explain_match(
     spark: SparkSession, raw_dir: str, names: str | None = EXAMPLE_NAMES, genres: str | None = EXAMPLE_GENRES
 ) -> DataFrame:
+    """Each candidate's explanation line for the request."""
     return rank.explanations(_catalog(spark, raw_dir), _request(names, genres))
 
 
@@ -363,6 +401,7 @@ def top_k(
     genres: str | None = EXAMPLE_GENRES,
     k: int = EXAMPLE_K,
 ) -> DataFrame:
+    """The k best candidate rows under the total result order."""
     scored = rank.scored_candidates(_catalog(spark, raw_dir), _request(names, genres))
     return rank.top_k(scored, k)
 
@@ -374,6 +413,7 @@ def result_rank(
     genres: str | None = EXAMPLE_GENRES,
     k: int = EXAMPLE_K,
 ) -> DataFrame:
+    """Rank, id and score of the k returned results."""
     return rank.ranked_positions(_catalog(spark, raw_dir), _request(names, genres), k)
 
 
@@ -414,14 +454,17 @@ def search_cast_only(
 
 
 def normalize_terms(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Each request's names and genres as normalized, deduplicated term lists."""
     return batch.normalize_terms(_search_requests(spark, raw_dir))
 
 
 def request_terms(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """One row per request and distinct normalized term."""
     return batch.request_terms(_search_requests(spark, raw_dir))
 
 
 def request_matches(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """For every request, the items matching at least one of its terms, with counts."""
     return batch.request_matches(_catalog(spark, raw_dir), _search_requests(spark, raw_dir))
 
 
