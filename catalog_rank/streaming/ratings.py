@@ -117,8 +117,15 @@ def start_rating_stats(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
     interval: str = "10 seconds",
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
-    """Start maintaining per-movie rating statistics over the events in ``source``."""
+    """Start maintaining per-movie rating statistics over the events in ``source``.
+
+    ``state_partitions`` sets how many partitions hold the query's state. It
+    is fixed when the query first starts with a new checkpoint folder and
+    kept by every restart; by default the session's shuffle partition count
+    is used.
+    """
     updates = rating_stats_updates(rating_event_stream(spark, source, max_files_per_trigger))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
@@ -133,7 +140,16 @@ def start_rating_stats(
         .option("checkpointLocation", progress)
         .foreachBatch(write_batch)
     )
-    return _trigger(writer, available_now, interval).start()
+    if state_partitions is None:
+        return _trigger(writer, available_now, interval).start()
+    # A streaming query plans with a copy of the session's settings taken when
+    # it starts, so the partition count is set only around the start.
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    try:
+        return _trigger(writer, available_now, interval).start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
 
 
 def read_rating_stats(spark: SparkSession, table: str) -> DataFrame:

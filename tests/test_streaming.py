@@ -87,3 +87,15 @@ def test_stop_mid_stream_then_resume(spark, scratch):
     expected = clean_ratings(spark.createDataFrame(WAVE_1 + WAVE_2 + WAVE_3, RAW_RATING_SCHEMA))
     got = Counter(normalize(tuple(r)) for r in read_ratings_table(spark, table).collect())
     assert got == Counter(normalize(tuple(r)) for r in expected.collect())
+
+
+def test_state_partitions_apply_to_the_query_only(spark, scratch):
+    table = os.path.join(scratch, "table")
+    source, progress = os.path.join(scratch, "source"), os.path.join(scratch, "progress")
+    deliver(spark, WAVE_1 + WAVE_2, source)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    start_rating_stats(spark, source, table, progress, state_partitions=3).awaitTermination()
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    batch = item_rating_stats(clean_ratings(spark.createDataFrame(WAVE_1 + WAVE_2, RAW_RATING_SCHEMA)))
+    expected = {normalize(tuple(r)) for r in batch.select("movieId", "n_ratings", "n_users", "mean_rating").collect()}
+    assert {normalize(tuple(r)) for r in read_rating_stats(spark, table).collect()} == expected
