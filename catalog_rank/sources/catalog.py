@@ -10,7 +10,9 @@ Tables are written with a layout chosen for the searches that read them:
   genre holding a large share of the rows spreads over several writer tasks
   instead of landing in one, and each task writes few directories.
 * ``ActorIndex`` and ``CrewIndex`` are range-partitioned and sorted by
-  ``name_key``, so an ``IN`` filter on names skips most row groups.
+  (``name_key``, ``movieId``), so an ``IN`` filter on names skips most row
+  groups, and a name credited on a large share of all items is split over
+  several writer tasks by item id.
 
 Beside the five tables, ``RankingStats`` holds one row of population
 statistics of ``Movies`` (rating moments and bounds, year bounds), and
@@ -176,11 +178,11 @@ def write_roles(roles: DataFrame, location: str) -> None:
 
 
 def write_name_index(name_index: DataFrame, location: str) -> None:
-    write_clustered(name_index, table_path(location, "ActorIndex"), ["name_key"])
+    write_clustered(name_index, table_path(location, "ActorIndex"), ["name_key", "movieId"])
 
 
 def write_crew_index(crew_index: DataFrame, location: str) -> None:
-    write_clustered(crew_index, table_path(location, "CrewIndex"), ["name_key"])
+    write_clustered(crew_index, table_path(location, "CrewIndex"), ["name_key", "movieId"])
 
 
 # --------------------------------------------------------------------- reads
