@@ -173,3 +173,35 @@ def test_epoch_instants_ignore_session_time_zone(spark):
         assert seconds == [1699162200, 1699165800]
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
+
+
+# Text for made-up credit records: quotes, backslashes, control characters,
+# the word None, non-ASCII letters and a no-break space.
+RECORD_TEXT = st.text(
+    alphabet=st.sampled_from(list("aZ '\"\\\t\n\x01\x7fNone,:{}[]éß  中")), max_size=12
+)
+CAST_RECORD = st.fixed_dictionaries(
+    {
+        "cast_id": st.integers(0, 10**6),
+        "character": st.one_of(st.none(), RECORD_TEXT),
+        "credit_id": RECORD_TEXT,
+        "gender": st.integers(0, 2),
+        "id": st.one_of(st.none(), st.integers(1, 2**40)),
+        "name": st.one_of(st.none(), RECORD_TEXT),
+        "order": st.integers(0, 300),
+        "profile_path": st.one_of(st.none(), RECORD_TEXT),
+    }
+)
+
+
+@settings(max_examples=30, deadline=None)
+@given(cells=st.lists(st.lists(CAST_RECORD, max_size=4), min_size=1, max_size=6))
+def test_nested_cells_round_trip_python_literals(spark, cells):
+    import ast
+
+    texts = [repr(cell) for cell in cells]
+    got = parse(spark, texts, CAST_SCHEMA)
+    fields = [f.name for f in CAST_SCHEMA.elementType.fields]
+    for text, parsed in zip(texts, got):
+        expected = [tuple(record[f] for f in fields) for record in ast.literal_eval(text)]
+        assert [tuple(r) for r in parsed] == expected, text
