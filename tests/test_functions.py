@@ -205,3 +205,42 @@ def test_nested_cells_round_trip_python_literals(spark, cells):
     for text, parsed in zip(texts, got):
         expected = [tuple(record[f] for f in fields) for record in ast.literal_eval(text)]
         assert [tuple(r) for r in parsed] == expected, text
+
+
+NUMBER_TEXT = st.text(alphabet=st.sampled_from(list("0123456789+-.eE ,\tx ")), max_size=10)
+_PY_SPACE = "".join(chr(c) for c in (0x09, 0x0A, 0x0B, 0x0C, 0x0D, 0x20, 0x85, 0xA0))
+
+
+def long_by_rule(text):
+    """Plain-Python statement of the integer reading, for comparison."""
+    import re
+
+    if text is None:
+        return None
+    m = re.fullmatch(r"([+-]?[0-9]+)(?:\.[0-9]*)?", text.strip(_PY_SPACE))
+    if not m:
+        return None
+    value = int(m.group(1))
+    return value if -(2**63) <= value < 2**63 else None
+
+
+def double_by_rule(text):
+    """Plain-Python statement of the double reading of decimal text, for comparison."""
+    import re
+
+    if text is None:
+        return None
+    core = text.strip(_PY_SPACE)
+    if not re.fullmatch(r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?", core):
+        return None
+    return float(core)
+
+
+@settings(max_examples=40, deadline=None)
+@given(texts=st.lists(NUMBER_TEXT, min_size=1, max_size=20))
+def test_lenient_readings_match_the_rules(spark, texts):
+    longs = one_column(spark, texts, lenient_long)
+    doubles = one_column(spark, texts, lenient_double)
+    for text, got_long, got_double in zip(texts, longs, doubles):
+        assert got_long == long_by_rule(text), text
+        assert got_double == double_by_rule(text), text
