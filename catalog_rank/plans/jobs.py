@@ -46,7 +46,8 @@ def _rating_rows(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def _search_requests(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return read_raw_table(spark, raw_dir, "search_requests")
+    # Request text needs only light normalization, so it is read as stored.
+    return read_raw_table(spark, raw_dir, "search_requests", spread_rows=False)
 
 
 def _catalog(spark: SparkSession, raw_dir: str) -> Catalog:

@@ -36,9 +36,14 @@ CREDIT_COLUMNS = ("id", "cast", "crew")
 RATING_COLUMNS = ("userId", "movieId", "rating", "timestamp")
 
 
-def read_raw_table(spark: SparkSession, raw_dir: str, name: str) -> DataFrame:
-    """A raw input stored as ``<raw_dir>/<name>.parquet``, spread for parallel parsing."""
-    return spread(spark.read.parquet(f"{raw_dir.rstrip('/')}/{name}.parquet"))
+def read_raw_table(spark: SparkSession, raw_dir: str, name: str, spread_rows: bool = True) -> DataFrame:
+    """A raw input stored as ``<raw_dir>/<name>.parquet``.
+
+    By default it is spread for parallel parsing (see :func:`spread`); inputs
+    that need no heavy parsing can be read as they are.
+    """
+    df = spark.read.parquet(f"{raw_dir.rstrip('/')}/{name}.parquet")
+    return spread(df) if spread_rows else df
 
 
 def spread(df: DataFrame) -> DataFrame:
