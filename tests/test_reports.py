@@ -91,3 +91,44 @@ def test_credit_rejects(spark):
         ("crew", "null_cell"): 1,
         ("crew", "missing_person"): 2,
     }
+
+
+def test_dedupe_by_key_survivor_rules(spark):
+    from catalog_rank.operators.clean import dedupe_by_key
+
+    rows = spark.createDataFrame(
+        [
+            ("1", "b", None),
+            ("1", "a", "z"),
+            ("1", "a", None),
+            (None, "x", "1"),
+            (None, "x", "1"),
+            (" 1", "q", "q"),
+        ],
+        "id string, title string, note string",
+    )
+    got = as_set(dedupe_by_key(rows, ["id"]))
+    assert got == {("1", "a", "z"), (None, "x", "1"), (" 1", "q", "q")}
+
+
+def test_index_first_rows_and_flags(spark):
+    from catalog_rank.operators.index import crew_index, name_index
+
+    roles = spark.createDataFrame(
+        [
+            (1, 10, "Ann Lee", "actor", "Zed", None, None),
+            (1, 10, "Ann Lee", "actor", "Amy", None, None),
+            (1, 11, "ANN LEE", "crew", None, "Writer", "Writing"),
+            (1, 11, "ANN LEE", "crew", None, "Director", "Directing"),
+            (2, 12, "Bo Kim", "crew", None, None, "Sound"),
+        ],
+        ROLES_SCHEMA,
+    )
+    assert as_set(name_index(roles)) == {
+        ("ANN LEE", "ann lee", 1, None, True, True),
+        ("Bo Kim", "bo kim", 2, None, False, True),
+    }
+    assert as_set(crew_index(roles)) == {
+        ("ANN LEE", "ann lee", 1, "Director", "Directing"),
+        ("Bo Kim", "bo kim", 2, None, "Sound"),
+    }
