@@ -83,3 +83,15 @@ def test_jobs_stay_on_the_jvm(spark, job):
     text = plan(job(spark, data_dir("sf0.001")))
     assert not any(node in text for node in PYTHON_NODES)
     assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
+
+
+def test_spread_only_repartitions_small_inputs(spark):
+    from catalog_rank.sources.raw import spread
+
+    parallelism = spark.sparkContext.defaultParallelism
+    few = spark.range(100).coalesce(1)
+    many = spark.range(0, 100, numPartitions=parallelism)
+    assert spread(few).rdd.getNumPartitions() == parallelism
+    assert "RoundRobinPartitioning" in plan(spread(few))
+    assert spread(many).rdd.getNumPartitions() == parallelism
+    assert "Exchange" not in plan(spread(many))
