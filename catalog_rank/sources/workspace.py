@@ -14,8 +14,13 @@ from pyspark.sql import SparkSession
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The cluster's shared folder, from the session's ``spark.checkpoint.dir``."""
+    """The cluster's shared folder: ``spark.checkpoint.dir``, or the context's checkpoint folder."""
     base = spark.conf.get("spark.checkpoint.dir", None)
+    if not base:
+        try:
+            base = spark.sparkContext.getCheckpointDir()
+        except Exception:
+            base = None
     if not base:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; set it to a folder that every executor can reach"
