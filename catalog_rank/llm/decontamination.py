@@ -98,4 +98,5 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, containment: float = CON
 def without_leaks(docs: DataFrame, benchmark: DataFrame, containment: float = CONTAINMENT) -> DataFrame:
     """The documents, with all their columns, that hold no benchmark item."""
     leaked = leaked_items(docs, benchmark, containment).select(F.col("doc_id").alias("leaked_id")).distinct()
-    return docs.join(stored(leaked, "benchmark-leaks"), F.col("doc_id") == F.col("leaked_id"), "left_anti")
+    leaked = stored(leaked, "benchmark-leaks")
+    return docs.join(leaked, docs["doc_id"] == leaked["leaked_id"], "left_anti")

@@ -107,7 +107,7 @@ def language(text: Column, network: ByteNetwork | None) -> Column:
     return F.arrow_udf(identify, "lang string, score double")(text)
 
 
-def known_language(docs: DataFrame, network: ByteNetwork | None, least_score: float = 0.5) -> DataFrame:
+def known_language(docs: DataFrame, network: ByteNetwork | None, least_score: float = 0.3) -> DataFrame:
     """The documents, with all their columns, whose language is told with at least ``least_score``."""
     found = language(F.col("text"), network)
     return docs.where((found["lang"] != UNKNOWN) & (found["score"] >= least_score))

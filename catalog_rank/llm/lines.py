@@ -106,8 +106,9 @@ def without_repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> D
     All rows stay, with all their columns; a text that only repeats becomes
     empty. Null texts stay null. Columns named ``removed_lines`` are replaced.
     """
-    places = stored(repeated_lines(docs, least_words), "line-repeats").toDF("repeats_id", "repeats_places")
-    joined = docs.drop("removed_lines").join(places, F.col("doc_id") == F.col("repeats_id"), "left")
+    repeats = stored(repeated_lines(docs, least_words), "line-repeats").withColumnRenamed("doc_id", "repeats_id")
+    rows = docs.drop("removed_lines").select(F.struct("*").alias("doc"))
+    joined = rows.join(repeats, F.col("doc.doc_id") == F.col("repeats_id"), "left")
 
     def cut(texts: pa.Array, places: pa.Array) -> pa.Array:
         kept = []
@@ -116,10 +117,7 @@ def without_repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> D
             kept.append("\n".join(line for i, line in enumerate(text.split("\n")) if i not in gone) if gone else text)
         return pa.array(kept, pa.string())
 
-    repeats = F.col("repeats_places")
-    return joined.withColumns(
-        {
-            "text": F.when(repeats.isNull(), F.col("text")).otherwise(F.arrow_udf(cut, "string")("text", repeats)),
-            "removed_lines": F.coalesce(F.size(repeats), F.lit(0)),
-        }
-    ).drop("repeats_id", "repeats_places")
+    text = F.when(F.col("places").isNull(), F.col("doc.text")).otherwise(F.arrow_udf(cut, "string")("doc.text", "places"))
+    return joined.select(
+        F.col("doc").withField("text", text).alias("doc"), F.coalesce(F.size("places"), F.lit(0)).alias("removed_lines")
+    ).select("doc.*", "removed_lines")

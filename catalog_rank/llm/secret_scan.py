@@ -28,7 +28,7 @@ ASSIGN = re.compile(
 ASSIGN_NAME = re.compile(r"(?i:passw|secret|token|api_?key)", re.ASCII)
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{16,}")
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
+CANDIDATE = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
 DIGIT = re.compile(r"[0-9]")
 
 #: Characters of a candidate, and of the text on either side, that the network sees.

@@ -241,5 +241,5 @@ def one_of_each_group(docs: DataFrame, shingle_words: int = 4, most_bits: int =
     )
     gone = stored(ids.where("not near_stays or near_rows > 1").select("near_id"), "simhash-gone")
     repeated = stored(ids.where("near_stays and near_rows > 1").select("near_id"), "simhash-repeated")
-    same = docs["doc_id"] == F.col("near_id")
-    return docs.join(gone, same, "left_anti").union(docs.join(repeated, same, "left_semi").dropDuplicates(["doc_id"]))
+    first = docs.join(repeated, docs["doc_id"] == repeated["near_id"], "left_semi").dropDuplicates(["doc_id"])
+    return docs.join(gone, docs["doc_id"] == gone["near_id"], "left_anti").union(first)
