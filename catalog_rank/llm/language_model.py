@@ -24,6 +24,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,11 +35,11 @@ from catalog_rank.llm.words import word_count
 
 PRIOR = 50.0
 #: Tokens of a shard, on average.
-SHARD_TOKENS = 3_000_000
+SHARD_TOKENS = 2_500_000
 #: A word with more than one in so many training tokens is dealt by its pairs; there are fewer such words than this.
 FREQUENT = 65_536
-#: Text bytes whose words are hashed at once.
-BLOCK_BYTES = 8 << 20
+#: Text bytes whose tokens are dealt at once, and those hashed at once.
+BLOCK_BYTES, HASHED_BYTES = 8 << 20, 1 << 20
 #: Steps of quantised logarithms per unit.
 STEPS = 2048
 
@@ -79,14 +81,21 @@ def tokens(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return found, words + 1
 
 
+def cut(sizes: np.ndarray, most: int) -> list[tuple[int, int]]:
+    """Ranges of neighbours with sizes of about ``most`` in all."""
+    parts = np.cumsum(sizes) // most
+    edges = [0, *(np.flatnonzero(np.diff(parts)) + 1).tolist(), len(sizes)]
+    return [(a, b) for a, b in zip(edges, edges[1:], strict=False) if a < b]
+
+
 def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """Rows with a ``text`` column in blocks of bounded size, with their tokens and these per row."""
     for batch in batches:
-        texts = [t.as_py() or b"" for t in batch.column("text").cast(pa.binary())]
-        parts = np.cumsum([len(t) for t in texts]) // BLOCK_BYTES
-        for part in np.unique(parts):
-            a, b = np.searchsorted(parts, [part, part + 1])
-            yield batch.slice(a, b - a), *tokens(texts[a:b])
+        texts = batch.column("text").cast(pa.binary())
+        for a, b in cut(pc.binary_length(texts).fill_null(0).to_numpy(), BLOCK_BYTES):
+            block = [t.as_py() or b"" for t in texts[a:b]]
+            parts = [tokens(block[c:d]) for c, d in cut(np.array([len(t) for t in block]), HASHED_BYTES)]
+            yield batch.slice(a, b - a), *(np.concatenate(p) for p in zip(*parts, strict=True))
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -95,34 +104,58 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(counts)], ["word", "count"])
 
 
+#: Columns of dealt tokens, as the bytes of numpy arrays of these types.
+DEALT = {"words": np.uint64, "word": np.int32, "context": np.uint32, "texts": np.int32, "counts": np.int32, "learn": np.bool_}
+#: Columns of the sums that shards report for the texts of a block.
+SUMS = {"texts": np.int32, "n_known": np.int32, "base_score": np.float64, "score": np.float32}
+#: Columns that name the texts of a block; they travel once, along with the tokens of one shard.
+NAMES = {"ids": np.int64, "named": np.bool_, "sizes": np.int32}
+
+
+def _schema(*columns: dict) -> str:
+    return "shard int, block long, " + ", ".join(f"{c} binary" for part in columns for c in part)
+
+
+def _rows(rows: list[dict], *columns: dict) -> pa.RecordBatch:
+    fields = [("shard", pa.int32()), ("block", pa.int64()), *((c, pa.binary()) for part in columns for c in part)]
+    return pa.RecordBatch.from_pylist(rows, pa.schema(fields))
+
+
+def _packed(columns: dict, arrays: tuple[np.ndarray, ...]) -> dict[str, bytes]:
+    return {c: a.astype(t, copy=False).tobytes() for (c, t), a in zip(columns.items(), arrays, strict=True)}
+
+
+def _unpacked(columns: dict, row: dict) -> dict[str, np.ndarray]:
+    return {c: np.frombuffer(row[c], t) for c, t in columns.items()}
+
+
 def _deal(shards: int, frequent: np.ndarray):
     """Rows of tokens, one per shard and block: their words, the word before each, and their texts."""
 
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, found, sizes in blocks(batches):
+        first_block = TaskContext.get().partitionId() << 32
+        for block, (rows, found, sizes) in enumerate(blocks(batches), first_block):
             before = np.r_[START, found[:-1]]
             before[np.cumsum(sizes) - sizes] = START
             context = (mixed(before) >> np.uint64(32)).astype(np.uint32)
             by_pair = np.isin(found, frequent)
-            shard = (mixed(found + by_pair * context * FACTOR) >> np.uint64(16)) % np.uint64(shards)
-            order = np.argsort(shard.astype(np.int32), kind="stable")
+            shard = ((mixed(found + by_pair * context * FACTOR) >> np.uint64(16)) % np.uint64(shards)).astype(np.int32)
+            order = np.argsort(shard, kind="stable")
             text = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
-            keys, learn = rows.column("key").to_numpy(), rows.column("learn").to_numpy(zero_copy_only=False)
-            out = []
+            learn = rows.column("learn").to_numpy(zero_copy_only=False)
+            ids = rows.column("doc_id")
+            names = (ids.fill_null(0).to_numpy(), ids.is_valid().to_numpy(zero_copy_only=False), sizes)
+            out = [{"shard": block % shards, "block": block} | _packed(NAMES, names)]
             for part in np.split(order, np.flatnonzero(np.diff(shard[order])) + 1):
                 words, word = np.unique(found[part], return_inverse=True)
                 texts, counts = np.unique(text[part], return_counts=True)
-                arrays = (words.view(np.int64), word.astype(np.int32), context[part].view(np.int32), keys[texts], counts.astype(np.int32), learn[texts])
-                out.append({"shard": int(shard[part[0]])} | dict(zip(DEALT, (a.tobytes() for a in arrays), strict=True)))
-            yield pa.RecordBatch.from_pylist(out, pa.schema([("shard", pa.int32()), *((c, pa.binary()) for c in DEALT)]))
+                arrays = (words, word, context[part], texts, counts, learn[texts])
+                out.append({"shard": int(shard[part[0]]), "block": block} | _packed(DEALT, arrays))
+            yield _rows(out, DEALT, NAMES)
 
     return of_batches
 
 
-#: Columns of dealt tokens, as the bytes of numpy arrays of these types.
-DEALT = {"words": np.uint64, "word": np.int32, "context": np.uint32, "texts": np.int64, "counts": np.int32, "learn": np.bool_}
-
-
 class PairTrie:
     """Words of a shard and, below each, the contexts it was seen in.
 
@@ -151,20 +184,19 @@ def quantised(x: np.ndarray) -> np.ndarray:
 
 
 def _score_shard(
-    rows: list[dict], frequent: np.ndarray, often: np.ndarray, total: int, kinds: int
-) -> tuple[np.ndarray, ...]:
-    """Texts with a token in the shard, and the sums of their tokens' known words, base scores and scores.
+    parts: list[dict[str, np.ndarray]], frequent: np.ndarray, often: np.ndarray, total: int, kinds: int
+) -> list[tuple[np.ndarray, ...]]:
+    """For each part of the shard its texts and the sums of their tokens' known words, base scores and scores.
 
     ``often`` are the counts of the ``frequent`` words, of which the shard may hold a part only.
     """
-    parts = [{c: np.frombuffer(r[c], t) for c, t in DEALT.items()} for r in rows]
     words, place = np.unique(np.concatenate([p["words"] for p in parts]), return_inverse=True)
     offsets = np.cumsum([0, *(len(p["words"]) for p in parts)])
-    word = np.concatenate([place[o : o + len(p["words"])][p["word"]] for o, p in zip(offsets, parts, strict=False)])
-    context = np.concatenate([p["context"] for p in parts]).astype(np.uint64)
+    word = np.concatenate([place[o + p["word"]] for o, p in zip(offsets, parts, strict=False)]).astype(np.int32)
     counts = np.concatenate([p["counts"] for p in parts])
     learn = np.repeat(np.concatenate([p["learn"] for p in parts]), counts)
-    pairs, pair = np.unique((word.astype(np.uint64) << np.uint64(32)) | context, return_inverse=True)
+    pair = (word.astype(np.uint64) << np.uint64(32)) | np.concatenate([p["context"] for p in parts])
+    pairs, pair = np.unique(pair, return_inverse=True)
     seen = np.bincount(pair, learn, len(pairs))
     count = np.bincount(word, learn, len(words))
     _, here, there = np.intersect1d(words, frequent, assume_unique=True, return_indices=True)
@@ -173,56 +205,61 @@ def _score_shard(
     trie = PairTrie(words, PRIOR * (count + 0.5) / smooth, pairs[seen > 0], seen[seen > 0])
     weights = trie.log_weights(words, (pairs >> np.uint64(32)).astype(np.int64), pairs & np.uint64(0xFFFFFFFF))
     as_context = np.where(words == END, 0.0, np.log10(count + PRIOR))
-    texts, text = np.unique(np.concatenate([p["texts"] for p in parts]), return_inverse=True)
-    text = np.repeat(text, counts)
-    return (
-        texts,
-        np.bincount(text, (count > 0)[word], len(texts)).astype(np.int32),
-        np.bincount(text, np.log10((count + 0.5) / smooth)[word], len(texts)),
-        np.bincount(text, weights[pair] - as_context[word], len(texts)),
-    )
-
-
-#: Columns of the sums that shards report, as the bytes of numpy arrays of these types.
-SUMS = {"texts": np.int64, "n_known": np.int32, "base_score": np.float64, "score": np.float64}
-
-
-def _score(frequent: np.ndarray, often: np.ndarray, total: int, kinds: int, groups: int):
-    """The sums of each shard, in one row per group of texts; rows come sorted by shard."""
-
-    def of_shard(rows: list[dict]) -> pa.RecordBatch:
-        sums = _score_shard(rows, frequent, often, total, kinds)
-        group = (mixed(sums[0].view(np.uint64)) % np.uint64(groups)).astype(np.int32)
-        out = [
-            {"group": int(g)} | {c: a[group == g].tobytes() for c, a in zip(SUMS, sums, strict=True)} for g in np.unique(group)
-        ]
-        return pa.RecordBatch.from_pylist(out, pa.schema([("group", pa.int32()), *((c, pa.binary()) for c in SUMS)]))
-
-    def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting: list[dict] = []
-        for row in (r for batch in batches for r in batch.to_pylist()):
-            if waiting and waiting[0]["shard"] != row["shard"]:
-                yield of_shard(waiting)
+    text = np.repeat(np.arange(len(counts), dtype=np.int32), counts)
+    sums = [
+        np.bincount(text, values, len(counts))
+        for values in ((count > 0)[word], np.log10((count + 0.5) / smooth)[word], weights[pair] - as_context[word])
+    ]
+    edges = np.cumsum([len(p["texts"]) for p in parts])[:-1]
+    return list(zip((p["texts"] for p in parts), *(np.split(s, edges) for s in sums), strict=True))
+
+
+def _score(shards: int, *model):
+    """The sums of each shard for each block; rows come sorted by shard, and names pass through."""
+
+    def of_shard(rows: list[dict]) -> Iterator[pa.RecordBatch]:
+        named = [r for r in rows if r["ids"] is not None]
+        dealt = [r for r in rows if r["ids"] is None]
+        out = [{"shard": r["block"] % shards, "block": r["block"]} | {c: r[c] for c in NAMES} for r in named]
+        if dealt:
+            sums = _score_shard([_unpacked(DEALT, r) for r in dealt], *model)
+            out += [
+                {"shard": r["block"] % shards, "block": r["block"]} | _packed(SUMS, s) for r, s in zip(dealt, sums, strict=True)
+            ]
+        yield _rows(out, SUMS, NAMES)
+
+    return lambda batches: by_key(batches, "shard", of_shard)
+
+
+def by_key(batches: Iterator[pa.RecordBatch], key: str, use) -> Iterator[pa.RecordBatch]:
+    """What ``use`` yields for the rows of each ``key``, which come sorted by it."""
+    waiting: list[dict] = []
+    for batch in batches:
+        for row in batch.to_pylist():
+            if waiting and waiting[0][key] != row[key]:
+                yield from use(waiting)
                 waiting = []
             waiting.append(row)
-        if waiting:
-            yield of_shard(waiting)
-
-    return of_batches
+    if waiting:
+        yield from use(waiting)
 
 
 def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per text from rows of sums that hold all of a text's in one partition."""
-    parts = [r for batch in batches for r in batch.to_pylist()]
-    if parts:
-        columns = {c: np.concatenate([np.frombuffer(r[c], t) for r in parts]) for c, t in SUMS.items()}
-        keys, text = np.unique(columns.pop("texts"), return_inverse=True)
-        sums = [np.bincount(text, values, len(keys)) for values in columns.values()]
-        yield pa.RecordBatch.from_arrays([pa.array(a) for a in (keys, *sums)], ["key", *columns])
+    """One row per text from the sums of all shards; rows come sorted by block."""
 
+    def of_block(rows: list[dict]) -> Iterator[pa.RecordBatch]:
+        names = next(_unpacked(NAMES, r) for r in rows if r["ids"] is not None)
+        sums = {c: np.zeros(len(names["ids"])) for c in SUMS if c != "texts"}
+        for row in rows:
+            if row["ids"] is None:
+                part = _unpacked(SUMS, row)
+                for c, total in sums.items():
+                    total[part["texts"]] += part[c]
+        known = sums.pop("n_known").astype(np.int64)
+        arrays = [pa.array(names["ids"], mask=~names["named"]), pa.array(names["sizes"].astype(np.int64)), pa.array(known)]
+        yield pa.RecordBatch.from_arrays([*arrays, *map(pa.array, sums.values())], ["doc_id", "n_tokens", "n_known", *sums])
 
-def _binary(columns: dict) -> str:
-    return ", ".join(f"{c} binary" for c in columns)
+    return by_key(batches, "block", of_block)
 
 
 def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
@@ -232,35 +269,31 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
     one end), ``n_known`` (tokens that occur in the training texts),
     ``train_tokens``, ``base_score`` (single words only) and ``score`` (word
     pairs). A null text is an empty one: just an end. Repeated rows come back
-    repeated, with equal scores. With nothing to learn from, all tokens are
-    equally unknown.
+    repeated. With nothing to learn from, all tokens are equally unknown.
     """
-    key = F.xxhash64("doc_id", "text")
-    keyed = docs.select("text", key.alias("key"), learn.alias("learn"))
-    sizes = stored(docs.select("doc_id", key.alias("key"), (word_count(F.col("text")) + 1).alias("n_tokens")), "model-texts")
-    counted = keyed.where("learn").select("text").mapInArrow(_count_words, "word long, count long")
+    rows = docs.select(F.col("doc_id").cast("long"), "text", F.coalesce(learn, F.lit(False)).alias("learn"))
+    counted = rows.where("learn").select("text").mapInArrow(_count_words, "word long, count long")
     vocabulary = stored(counted.groupBy("word").agg(F.sum("count").alias("count")), "model-vocabulary")
     total, kinds = vocabulary.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
     # Fewer than FREQUENT rows, as their counts add up to no more than the total.
     top = vocabulary.where((F.col("count") > total // FREQUENT) | (F.col("word") == int(END))).toPandas()
     frequent, often = top["word"].to_numpy(np.int64).view(np.uint64), top["count"].to_numpy(np.int64)
-    shards = 1 + (sizes.agg(F.sum("n_tokens")).first()[0] or 0) // SHARD_TOKENS
-    dealt = keyed.mapInArrow(_deal(shards, frequent), f"shard int, {_binary(DEALT)}")
+    shards = 1 + (rows.agg(F.sum(word_count(F.col("text")) + 1)).first()[0] or 0) // SHARD_TOKENS
+    begins = float(np.log10(often[frequent == END].sum() + PRIOR))
     sums = (
-        dealt.repartitionById(shards, "shard")
+        rows.mapInArrow(_deal(shards, frequent), _schema(DEALT, NAMES))
+        .repartitionById(shards, "shard")
         .sortWithinPartitions("shard")
-        .mapInArrow(_score(frequent, often, total, kinds, shards), f"group int, {_binary(SUMS)}")
-        .repartitionById(shards, "group")
-        .mapInArrow(_add_up, "key long, n_known double, base_score double, score double")
+        .mapInArrow(_score(shards, frequent, often, total, kinds), _schema(SUMS, NAMES))
+        .repartitionById(shards, "shard")
+        .sortWithinPartitions("block")
+        .mapInArrow(_add_up, "doc_id long, n_tokens long, n_known long, base_score double, score double")
     )
-    # Equal rows have one key and were added up together.
-    rows = sizes.groupBy("key").agg(F.count("*").alias("rows"))
-    begins = float(np.log10(often[frequent == END].sum() + PRIOR))
-    scores = sums.join(rows, "key").select(
-        "key",
-        (F.col("n_known") / F.col("rows")).cast("long").alias("n_known"),
+    return sums.select(
+        "doc_id",
+        "n_tokens",
+        "n_known",
         F.lit(total).cast("long").alias("train_tokens"),
-        (F.col("base_score") / F.col("rows")).alias("base_score"),
-        (F.col("score") / F.col("rows") - begins).alias("score"),
+        "base_score",
+        (F.col("score") - begins).alias("score"),
     )
-    return sizes.join(scores, "key").drop("key")

@@ -108,7 +108,8 @@ def without_repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> D
     """
     repeats = stored(repeated_lines(docs, least_words), "line-repeats").withColumnRenamed("doc_id", "repeats_id")
     rows = docs.drop("removed_lines").select(F.struct("*").alias("doc"))
-    joined = rows.join(repeats, F.col("doc.doc_id") == F.col("repeats_id"), "left")
+    # The repeats grow with the corpus: they are never sent whole to every executor.
+    joined = rows.join(repeats.hint("merge"), F.col("doc.doc_id") == F.col("repeats_id"), "left")
 
     def cut(texts: pa.Array, places: pa.Array) -> pa.Array:
         kept = []

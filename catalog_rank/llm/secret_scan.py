@@ -4,8 +4,8 @@ The rules find assignments to telling names, access keys and long hexadecimal
 runs. Whatever else looks like a secret, a long run of key characters with a
 digit, goes to a small convolutional network together with the text around it.
 The network learns from labelled findings: runs that an assignment or access
-key rule found are secrets, the others are not. For half of the secrets the
-surroundings are blanked in training, so that the run itself must tell.
+key rule found are secrets, the others are not. Each secret is also shown with
+its surroundings blanked, so that the run itself must tell.
 """
 
 from __future__ import annotations
@@ -108,25 +108,26 @@ def train_model(found: DataFrame, findings: int = TRAINING_FINDINGS) -> SecretMo
 
     Takes at most ``findings`` distinct views, drawn by their hash, half of
     each outcome. A quarter of them is held out to calibrate the network and to
-    set its threshold: as high as leaves ``RECALL`` of the secrets above it.
+    set its threshold: above all that isn't a secret, unless that would leave
+    less than ``RECALL`` of the secrets above it.
     """
     distinct = found.select("view", "secret").distinct()
     draw = F.xxhash64("view")
     halves = [distinct.where(F.col("secret") == s).orderBy(draw, "view").limit(findings // 2).toPandas() for s in (False, True)]
     if min(map(len, halves)) < 20:
         return None
-    x = np.vstack([np.frombuffer(b"".join(map(bytes, h["view"])), np.uint8).reshape(len(h), -1) for h in halves])
-    y = np.repeat([0, 1], [len(h) for h in halves])
-    held = np.arange(len(x)) % 4 == 0
-    alone = x[~held & (y == 1)].copy()
+    others, secrets = (np.frombuffer(b"".join(map(bytes, h["view"])), np.uint8).reshape(len(h), -1) for h in halves)
+    alone = secrets.copy()
     alone[:, :AROUND] = alone[:, -AROUND:] = 128 | ord(" ")
+    x = np.vstack([others, secrets, alone])
+    y = np.repeat([0, 1, 1], [len(others), len(secrets), len(alone)])
+    held = np.concatenate([np.arange(len(part)) % 4 == 0 for part in (others, secrets, alone)])
     network = ByteNetwork.untrained(["other", "secret"])
-    network.train(np.vstack([x[~held], alone]), np.r_[y[~held], np.ones(len(alone), int)])
-    answers = odds(network, [row.tobytes() for row in x[held]])
-    slope, offset = calibrated(answers, y[held])
+    network.train(x[~held], y[~held])
+    slope, offset = calibrated(odds(network, [row.tobytes() for row in x[held]]), y[held])
     model = SecretModel(network, slope, offset, 0.5)
-    secrets = model.probabilities([row.tobytes() for row in x[held & (y == 1)]])
-    model.threshold = float(np.quantile(secrets, 1 - RECALL, method="lower"))
+    other, likely = (model.probabilities([row.tobytes() for row in x[held & (y == k)]]) for k in (0, 1))
+    model.threshold = min(float(np.quantile(likely, 1 - RECALL, method="lower")), max(0.5, float(other.max()) + 1e-6))
     return model
 
 
