@@ -158,8 +158,9 @@ def mixed_documents(docs: DataFrame, most_passes: int = 3) -> DataFrame:
         .agg(F.max("copies").alias("mix_copies"))
     )
     inner = docs.select(F.struct("*").alias("doc"), F.col("doc_id").alias("mix_id"), word_count(F.col("text")).alias("mix_size"))
+    # What the mix takes grows with the corpus: it is never sent whole to every executor.
     return (
-        inner.join(stored(taken, "mix-taken"), ["mix_id", "mix_size"])
+        inner.join(stored(taken, "mix-taken").hint("merge"), ["mix_id", "mix_size"])
         .withColumn("mix_copy", F.explode(F.sequence(F.lit(1), F.col("mix_copies"))))
         .select("doc.*")
     )
