@@ -59,7 +59,7 @@ def sql_display(x: str) -> str:
 
 def sql_epoch(seconds: str) -> str:
     return (
-        f"CASE WHEN {seconds} BETWEEN -62135596800 AND 253402300799 "
+        f"CASE WHEN {seconds} BETWEEN -9223372036854 AND 9223372036854 "
         f"THEN make_timestamp({seconds} * 1000000) END"
     )
 

@@ -62,8 +62,8 @@ BARE_NONE_REPLACEMENT = "$1null"
 HEX_ESCAPE = r"(?<!\\)((?:\\\\)*)\\x([0-9a-fA-F]{2})"
 HEX_ESCAPE_REPLACEMENT = r"$1\\u00$2"
 
-# The whole cell must be one bracketed list.
-LIST_SHAPE = r"(?s)^\s*\[.*\]\s*$"
+# The whole cell must be one bracketed list: outside quoted text, the first closing bracket ends it.
+LIST_SHAPE = r"""(?s)^\s*\[(?:'(?:[^'\\]++|\\.)*+'|"(?:[^"\\]++|\\.)*+"|[^'"\]]++)*+\]\s*$"""
 
 JSON_OPTIONS = {
     "allowSingleQuotes": "true",

@@ -27,9 +27,8 @@ DOUBLE_TEXT = (
 # Four leading ASCII digits of a date; the rest is not validated.
 YEAR_TEXT = "^([0-9]{4})"
 
-# Epoch seconds that a timestamp can hold: 0001-01-01 to 9999-12-31.
-MIN_EPOCH_SECONDS = -62135596800
-MAX_EPOCH_SECONDS = 253402300799
+# A timestamp counts microseconds in 64 bits, which bounds the seconds it can hold.
+MAX_EPOCH_SECONDS = (2**63 - 1) // 10**6
 
 
 def lenient_long(c: Column) -> Column:
@@ -49,5 +48,5 @@ def extract_year(c: Column) -> Column:
 
 def epoch_seconds_to_timestamp(seconds: Column) -> Column:
     """Exact instant of whole epoch seconds, independent of the session time zone."""
-    in_range = seconds.between(F.lit(MIN_EPOCH_SECONDS), F.lit(MAX_EPOCH_SECONDS))
+    in_range = seconds.between(F.lit(-MAX_EPOCH_SECONDS), F.lit(MAX_EPOCH_SECONDS))
     return F.when(in_range, F.timestamp_seconds(seconds))

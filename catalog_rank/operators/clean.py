@@ -269,7 +269,8 @@ def credit_rejects(credit_rows: DataFrame) -> DataFrame:
 
     def per_kind(kind: str) -> Column:
         raw, cells = F.col(f"{kind}_raw"), F.col(kind)
-        n_records = F.coalesce(F.size(cells), F.lit(0)).cast("bigint")
+        # The size of a null array depends on the session's ANSI setting.
+        n_records = F.when(cells.isNull(), 0).otherwise(F.size(cells)).cast("bigint")
         missing = F.size(F.filter(cells, lambda r: r["id"].isNull() | r["name"].isNull())).cast("bigint")
         valid_id = F.col("movieId").isNotNull()
         reasons = F.array(

@@ -22,6 +22,13 @@ def genre_counts(genre_index: DataFrame) -> DataFrame:
     )
 
 
+def person_genre_profile(name_index: DataFrame, genre_index: DataFrame) -> DataFrame:
+    """Per name key and genre, the distinct movies that credit the name and carry the genre."""
+    credited = name_index.select("movieId", "name_key").distinct()
+    tagged = genre_index.where(F.col("genre").isNotNull()).select("movieId", "genre").distinct()
+    return credited.join(tagged, "movieId").groupBy("name_key", "genre").agg(F.count(F.lit(1)).alias("n_items"))
+
+
 def person_credits(name_index: DataFrame) -> DataFrame:
     """Per name key: items crediting it in any role, in cast, in crew; smallest display name."""
     return name_index.groupBy("name_key").agg(

@@ -31,7 +31,6 @@ from catalog_rank.operators.match import (
     Request,
     candidates,
     population,
-    request_hits,
     strict_candidates,
 )
 from catalog_rank.sources.catalog import Catalog
@@ -40,14 +39,10 @@ RESULT_COLUMNS = ("score", "movieId", "title", "year", "explanation")
 RANKED_COLUMNS = ("rank", *RESULT_COLUMNS)
 ITEM_COLUMNS = ("movieId", "title", "year", "genres", "vote_average", "vote_count")
 
-# Rows kept in a published catalog's list of best items by base score; a
-# search with k up to this reads the list instead of scoring every item.
+# Rows kept in a published catalog's list of best items by base score, which
+# batch search reads for requests with few matches.
 BASE_TOP_ROWS = 1000
 
-# A search whose terms hit at most this many items pushes their ids into the
-# item scan as a literal list, so storage skips row groups holding none.
-HIT_LITERAL_LIMIT = 256
-
 
 def rating_stats(items: DataFrame) -> DataFrame:
     """One row: count, mean, population deviation, least and greatest rating."""
@@ -102,7 +97,8 @@ def ranking_stats(rows: DataFrame) -> DataFrame:
     return moments.select(
         "n",
         F.when(F.col("n") > 0, mu).alias("mu"),
-        F.when(F.col("n") > 0, sigma).alias("sigma"),
+        # Equal ratings deviate by exactly 0, which rounded doubles may miss.
+        F.when(F.col("n") > 0, F.when(F.col("lo") == F.col("hi"), 0.0).otherwise(sigma)).alias("sigma"),
         "lo",
         "hi",
         "ymin",
@@ -251,40 +247,6 @@ def base_top_list(items: DataFrame, stats: Column, k: int, weights: Weights = DE
     )
 
 
-def _decomposed_candidates(catalog: Catalog, request: Request, k: int, prune_items: bool) -> DataFrame:
-    """The rows that can reach a soft search's top k, with their match counts.
-
-    Matched items score at least their base score plus a match bonus, which
-    is far above the 6-decimal resolution of the result order, so any
-    unmatched row in the top k is among the k best rows by base score. The
-    candidates are therefore the matched rows and the first k rows of the
-    stored base list that match nothing; no other item is scored.
-
-    With ``prune_items`` the hit set is fetched first and, when it has at
-    most ``HIT_LITERAL_LIMIT`` ids, pushed into the item scan as a literal
-    list, so storage reads only row groups that hold them.
-    """
-    base = catalog.base_top.where(F.col("base_rank") <= F.lit(k)).select(*ITEM_COLUMNS)
-    hits = request_hits(catalog, request)
-    if hits is None:
-        return base.select("*", *zero_counts())
-    items = population(catalog.movies).select(*ITEM_COLUMNS)
-    hit_rows = hits.limit(HIT_LITERAL_LIMIT + 1).collect() if prune_items else None
-    if hit_rows is not None and len(hit_rows) <= HIT_LITERAL_LIMIT:
-        ids = [r["movieId"] for r in hit_rows]
-        found = catalog.movies.sparkSession.createDataFrame(hit_rows, hits.schema)
-        matched = items.where(F.col("movieId").isin(ids)).join(F.broadcast(found), "movieId")
-        unmatched = base.where(~F.col("movieId").isin(ids))
-    else:
-        matched = items.join(hits, "movieId")
-        unmatched = base.join(hits.select("movieId"), "movieId", "left_anti")
-    return matched.select(*ITEM_COLUMNS, *COUNT_COLUMNS).unionByName(unmatched.select("*", *zero_counts()))
-
-
-def _uses_base_list(catalog: Catalog, k: int, strict: bool, weights: Weights) -> bool:
-    return catalog.base_top is not None and not strict and k <= BASE_TOP_ROWS and weights == DEFAULT_WEIGHTS
-
-
 def search(
     catalog: Catalog,
     request: Request,
@@ -292,29 +254,16 @@ def search(
     strict: bool = False,
     cast_only: bool = False,
     weights: Weights = DEFAULT_WEIGHTS,
-    prune_items: bool = False,
 ) -> DataFrame:
     """Rank every candidate for one request and return the best k, numbered from 1.
 
     ``strict=True`` ranks only items matching every requested term, with the
     statistics taken over those survivors. ``cast_only=True`` makes the
     explanation's actor figure count cast roles only.
-
-    Over a published catalog a soft search scores only the items its terms
-    hit plus the stored list of best items by base score. ``prune_items=True``
-    also fetches a small hit set first (one job, at most ``HIT_LITERAL_LIMIT``
-    rows to the driver) to push its ids into the item scan. Otherwise every
-    candidate is scored in one plan.
     """
     if k < 0:
         raise ValueError("k must be >= 0")
-    if not _uses_base_list(catalog, k, strict, weights):
-        scored = scored_candidates(catalog, request, strict, cast_only, weights)
-        return rank_results(top_k(scored, k))
-    cands = _decomposed_candidates(catalog, request, k, prune_items)
-    actors = "matched_cast_only" if cast_only else "matched_names"
-    cands = cands.withColumn("matched_actors", F.col(actors))
-    scored = score_candidates(cands, F.lit(request.n_names), F.lit(request.n_genres), catalog_stats(catalog), weights)
+    scored = scored_candidates(catalog, request, strict, cast_only, weights)
     return rank_results(top_k(scored, k))
 
 

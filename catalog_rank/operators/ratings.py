@@ -47,6 +47,24 @@ def item_rating_stats(ratings: DataFrame) -> DataFrame:
     )
 
 
+def user_rating_activity(ratings: DataFrame) -> DataFrame:
+    """Per user: ratings, distinct movies, first and last rating time.
+
+    Aggregated per (user, movie) pair first, so a very active user's events
+    are combined before they meet.
+    """
+    rated = ratings.where(F.col("userId").isNotNull() & F.col("rating").isNotNull() & ~F.isnan("rating"))
+    pairs = rated.groupBy("userId", "movieId").agg(
+        F.count(F.lit(1)).alias("n"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")
+    )
+    return pairs.groupBy("userId").agg(
+        F.sum("n").alias("n_ratings"),
+        F.count("movieId").alias("n_movies"),
+        F.min("first_ts").alias("first_ts"),
+        F.max("last_ts").alias("last_ts"),
+    )
+
+
 def approx_item_raters(ratings: DataFrame, relative_sd: float = APPROX_RELATIVE_SD) -> DataFrame:
     """Per movie, an estimate of its distinct raters from a mergeable sketch."""
     rows = ratings.where(F.col("movieId").isNotNull() & F.col("userId").isNotNull())

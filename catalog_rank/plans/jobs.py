@@ -274,6 +274,13 @@ def person_credits(spark: SparkSession, raw_dir: str) -> DataFrame:
     return profile.person_credits(index.name_index(_roles(spark, raw_dir)))
 
 
+def person_genre_profile(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per credited name key, its number of items in each genre."""
+    return profile.person_genre_profile(
+        index.name_index(_roles(spark, raw_dir)), index.genre_index(_items(spark, raw_dir))
+    )
+
+
 def orphan_credits(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Credited movie ids with no catalog item, with their roles and people."""
     return profile.orphan_credits(_roles(spark, raw_dir), _items(spark, raw_dir))
@@ -297,6 +304,11 @@ def item_rating_stats(spark: SparkSession, raw_dir: str) -> DataFrame:
     return ratings.item_rating_stats(_ratings(spark, raw_dir))
 
 
+def user_rating_activity(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per user: ratings, distinct movies, first and last rating time."""
+    return ratings.user_rating_activity(_ratings(spark, raw_dir))
+
+
 def approx_item_raters(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Per movie, a sketch estimate of its distinct raters, cheap at any volume."""
     return ratings.approx_item_raters(_ratings(spark, raw_dir))
@@ -432,6 +444,17 @@ def search(
     return rank.search(published_catalog(spark, raw_dir), _request(names, genres), k)
 
 
+def search_unpublished(
+    spark: SparkSession,
+    raw_dir: str,
+    names: str | None = EXAMPLE_NAMES,
+    genres: str | None = EXAMPLE_GENRES,
+    k: int = EXAMPLE_K,
+) -> DataFrame:
+    """Rank the raw tables' items for one request, writing nothing."""
+    return rank.search(_catalog(spark, raw_dir), _request(names, genres), k)
+
+
 def search_all_terms(
     spark: SparkSession,
     raw_dir: str,

@@ -8,6 +8,7 @@ sees an earlier run's files.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -21,6 +22,10 @@ def shared_folder(spark: SparkSession) -> str:
             base = spark.sparkContext.getCheckpointDir()
         except Exception:
             base = None
+    if not base and (spark.sparkContext.master == "local" or spark.sparkContext.master.startswith("local[")):
+        # The driver is the only executor, so a folder of this machine is shared.
+        base = tempfile.mkdtemp(prefix="catalog-rank-")
+        spark.sparkContext.setCheckpointDir(base)
     if not base:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; set it to a folder that every executor can reach"

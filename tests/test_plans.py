@@ -7,7 +7,7 @@ import io
 import re
 
 import pytest
-from conftest import data_dir
+from data_location import data_dir
 from handmade import raw_tables
 
 from catalog_rank.operators.batch import search_batch
@@ -48,22 +48,15 @@ def test_search_hits_prune_the_indexes(spark, stored):
     assert "PartitionFilters: [genre IN (Drama,Comedy)]" in text
 
 
-def test_search_reads_hit_items_and_the_base_list(spark, stored):
+def test_search_reads_only_the_requested_index_rows(spark, stored):
     df = search(read_catalog(spark, stored), Request.parse("Ann Lee, Bo Kim", "Drama, Comedy"), 10)
     text = plan(df)
     assert "TakeOrderedAndProject" in text
     assert "In(name_key, [ann lee,bo kim])" in text
     assert "PartitionFilters: [genre IN (Drama,Comedy)]" in text
-    assert "BaseTop" in text and "base_rank" in text
     assert not any(node in text for node in PYTHON_NODES)
 
 
-def test_pruned_search_pushes_hit_ids_into_the_item_scan(spark, stored):
-    df = search(read_catalog(spark, stored), Request.parse("Ann Lee, Bo Kim", "Drama, Comedy"), 10, prune_items=True)
-    text = plan(df)
-    assert re.search(r"PushedFilters: \[IsNotNull\(movieId\), In\(movieId, \[", text)
-
-
 def test_batch_search_limits_groups_before_the_shuffle(spark, stored):
     requests = spark.createDataFrame(
         [(1, "Ann Lee", "Drama", 3), (2, None, "Comedy", 2)], "request_id long, names string, genres string, top_k int"

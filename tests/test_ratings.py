@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from conftest import data_dir
+from data_location import data_dir
 from pyspark.sql import functions as F
 
 from catalog_rank.operators.clean import clean_ratings

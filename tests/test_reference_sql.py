@@ -7,7 +7,7 @@ rows, repeated keys and malformed cells.
 from __future__ import annotations
 
 import pytest
-from conftest import data_dir
+from data_location import data_dir
 from oracle import difference, duckdb_rows, spark_rows
 
 from catalog_rank.operators import clean_sql, index_sql, profile_sql, ratings_sql, search_sql

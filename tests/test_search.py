@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import data_dir
+from data_location import data_dir
 from handmade import raw_tables
 from oracle import normalize
 

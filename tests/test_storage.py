@@ -39,23 +39,14 @@ def test_search_over_storage_equals_search_in_memory(spark, scratch):
     assert stored == memory
 
 
-@pytest.mark.parametrize("literal_limit", [10_000, 1])
 @pytest.mark.parametrize("request_text", [("Ann Lee, Bo Kim", "Drama, Romance"), (None, None), ("Nobody", "Noir")])
-def test_stored_search_paths_equal_search_in_memory(spark, scratch, monkeypatch, literal_limit, request_text):
-    from catalog_rank.operators import rank
-
-    monkeypatch.setattr(rank, "HIT_LITERAL_LIMIT", literal_limit)
+def test_stored_search_equals_search_in_memory(spark, scratch, request_text):
     movie_meta, credit_rows = raw_tables(spark)
     publish_catalog(spark, movie_meta, credit_rows, scratch)
     request = Request.parse(*request_text)
     memory = [tuple(r) for r in search(catalog_in_memory(movie_meta, credit_rows), request, 3).collect()]
     stored = [tuple(r) for r in search(read_catalog(spark, scratch), request, 3).collect()]
     assert stored == memory
-    pruned = [tuple(r) for r in search(read_catalog(spark, scratch), request, 3, prune_items=True).collect()]
-    assert pruned == memory
-    monkeypatch.setattr(rank, "BASE_TOP_ROWS", 2)
-    beyond_list = [tuple(r) for r in search(read_catalog(spark, scratch), request, 3).collect()]
-    assert beyond_list == memory
 
 
 def test_rerun_replaces_earlier_output(spark, scratch):
