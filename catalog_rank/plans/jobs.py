@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from catalog_rank.functions.text import tag_name_py
-from catalog_rank.operators import batch, clean, index, match, profile, rank, ratings
+from catalog_rank.operators import arrivals, batch, clean, discovery, index, match, profile, rank, ratings
 from catalog_rank.operators.match import Request
 from catalog_rank.plans.example import EXAMPLE_CAP, EXAMPLE_GENRE, EXAMPLE_GENRES, EXAMPLE_K, EXAMPLE_NAMES
 from catalog_rank.plans.catalog_job import catalog_in_memory, publish_catalog, table_counts, table_preview
@@ -32,7 +32,6 @@ from catalog_rank.sources.raw import input_cap, read_raw_table
 from catalog_rank.sources.workspace import fresh_location
 
 
-
 def _movie_meta(spark: SparkSession, raw_dir: str) -> DataFrame:
     return read_raw_table(spark, raw_dir, "movie_meta")
 
@@ -319,6 +318,35 @@ def rating_orphans(spark: SparkSession, raw_dir: str) -> DataFrame:
     return ratings.rating_orphans(_ratings(spark, raw_dir), _items(spark, raw_dir))
 
 
+def late_rating_share(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per day of arrival, the share of rating events older than one that arrived before."""
+    return arrivals.late_rating_share(read_raw_table(spark, raw_dir, "rating_arrivals"))
+
+
+def predict_ratings(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Each user's latest rating beside the one expected from all other ratings."""
+    return arrivals.predict_latest_ratings(clean.clean_ratings(read_raw_table(spark, raw_dir, "rating_arrivals")))
+
+
+# --------------------------------------------------------------- discovery
+
+
+def top_rated_by_genre(spark: SparkSession, raw_dir: str, k: int = 10, prior_votes: int = 100) -> DataFrame:
+    """Per genre, the k best movies by a rating weighted by its votes."""
+    return discovery.top_rated_by_genre(_items(spark, raw_dir), k, prior_votes)
+
+
+def collaborators(spark: SparkSession, raw_dir: str, k: int = 10) -> DataFrame:
+    """Per credited name key, the k others who share the most movies with it."""
+    return discovery.collaborators(index.name_index(_roles(spark, raw_dir)), k)
+
+
+def suggest_names(spark: SparkSession, raw_dir: str, most_edits: int = 2) -> DataFrame:
+    """For each requested name that the catalog doesn't know, the closest known one."""
+    terms = batch.request_terms(_search_requests(spark, raw_dir))
+    return discovery.suggest_names(terms, index.name_index(_roles(spark, raw_dir)), most_edits)
+
+
 # ---------------------------------------------------------------- matching
 
 
