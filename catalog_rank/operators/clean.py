@@ -171,12 +171,19 @@ def _crew_roles(c: Column) -> Column:
     )
 
 
-def _flatten(credit_rows: DataFrame, roles: Column, repair: bool) -> DataFrame:
-    parsed = parse_credit_cells(credit_rows, repair).select(
-        lenient_long(F.col("id")).alias("movieId"), "cast", "crew"
-    )
+def _movie_cells(credit_rows: DataFrame) -> DataFrame:
+    """The unparsed cells of every credit row with a movie id."""
+    cells = credit_rows.select(lenient_long(F.col("id")).alias("movieId"), "cast", "crew")
+    return cells.where(F.col("movieId").isNotNull())
+
+
+def _flatten(cells: DataFrame, roles: Column, repair: bool) -> DataFrame:
     return (
-        parsed.where(F.col("movieId").isNotNull())
+        cells.select(
+            "movieId",
+            parse_records(F.col("cast"), CAST_SCHEMA, repair).alias("cast"),
+            parse_records(F.col("crew"), CREW_SCHEMA, repair).alias("crew"),
+        )
         .select("movieId", F.inline(roles))
         .where(F.col("personId").isNotNull() & F.col("name").isNotNull())
         .select(
@@ -193,26 +200,28 @@ def _flatten(credit_rows: DataFrame, roles: Column, repair: bool) -> DataFrame:
 
 def flatten_cast(credit_rows: DataFrame, repair: bool = True) -> DataFrame:
     """One actor row per cast record with a movie id, a person id and a name."""
-    return _flatten(credit_rows, F.transform(F.col("cast"), _cast_roles), repair)
+    return _flatten(_movie_cells(credit_rows), F.transform(F.col("cast"), _cast_roles), repair)
 
 
 def flatten_crew(credit_rows: DataFrame, repair: bool = True) -> DataFrame:
     """One crew row per crew record with a movie id, a person id and a name."""
-    return _flatten(credit_rows, F.transform(F.col("crew"), _crew_roles), repair)
+    return _flatten(_movie_cells(credit_rows), F.transform(F.col("crew"), _crew_roles), repair)
 
 
 def flatten_credits(credit_rows: DataFrame, repair: bool = True) -> DataFrame:
     """Cast and crew rows together, reading each credit row once.
 
     Both arrays are mapped to one record type and concatenated before a single
-    ``inline``; a null array counts as empty so the other cell survives.
+    ``inline``; a null array counts as empty so the other cell survives. The
+    rows are brought together by movie while their text is still unparsed:
+    deduplicating roles and indexing names then need no further shuffle.
     """
     empty = F.array()
     both = F.concat(
         F.coalesce(F.transform(F.col("cast"), _cast_roles), empty.cast(_role_array_type())),
         F.coalesce(F.transform(F.col("crew"), _crew_roles), empty.cast(_role_array_type())),
     )
-    return _flatten(credit_rows, both, repair)
+    return _flatten(_movie_cells(credit_rows).repartition("movieId"), both, repair)
 
 
 def _role_array_type() -> str:

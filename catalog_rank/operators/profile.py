@@ -58,11 +58,10 @@ def duplicate_movie_ids(items: DataFrame) -> DataFrame:
     per_id = distinct_rows.groupBy("movieId").agg(
         F.sum("_copies").alias("n_rows"),
         F.count(F.lit(1)).alias("_versions"),
+        F.count_distinct("title").alias("n_titles"),
     )
-    titles = rows.groupBy("movieId").agg(F.count_distinct("title").alias("n_titles"))
     return (
         per_id.where(F.col("n_rows") >= 2)
-        .join(titles, "movieId")
         .select(
             "movieId",
             F.col("n_rows").cast("bigint").alias("n_rows"),

@@ -39,10 +39,6 @@ RESULT_COLUMNS = ("score", "movieId", "title", "year", "explanation")
 RANKED_COLUMNS = ("rank", *RESULT_COLUMNS)
 ITEM_COLUMNS = ("movieId", "title", "year", "genres", "vote_average", "vote_count")
 
-# Rows kept in a published catalog's list of best items by base score, which
-# batch search reads for requests with few matches.
-BASE_TOP_ROWS = 1000
-
 
 def rating_stats(items: DataFrame) -> DataFrame:
     """One row: count, mean, population deviation, least and greatest rating."""

@@ -13,9 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Relative standard deviation of the distinct-count sketch. A HyperLogLog++
-# sketch at 1% keeps about 95% of estimates within 2% of the exact count.
-APPROX_RELATIVE_SD = 0.01
+# Base-2 logarithm of a sketch's registers. 4,096 of them keep about 95% of
+# estimates within 3.3% of the exact count.
+SKETCH_LOG_REGISTERS = 12
 
 
 def valid_ratings(ratings: DataFrame) -> DataFrame:
@@ -65,11 +65,17 @@ def user_rating_activity(ratings: DataFrame) -> DataFrame:
     )
 
 
-def approx_item_raters(ratings: DataFrame, relative_sd: float = APPROX_RELATIVE_SD) -> DataFrame:
-    """Per movie, an estimate of its distinct raters from a mergeable sketch."""
+def approx_item_raters(ratings: DataFrame, log_registers: int = SKETCH_LOG_REGISTERS) -> DataFrame:
+    """Per movie, an estimate of its distinct raters from a mergeable sketch.
+
+    A sketch lists its users until they are many, so the many movies with few
+    raters send a few bytes each through the shuffle.
+    """
     rows = ratings.where(F.col("movieId").isNotNull() & F.col("userId").isNotNull())
     return rows.groupBy("movieId").agg(
-        F.greatest(F.approx_count_distinct("userId", relative_sd), F.lit(1)).cast("bigint").alias("approx_users")
+        F.greatest(F.hll_sketch_estimate(F.hll_sketch_agg("userId", log_registers)), F.lit(1))
+        .cast("bigint")
+        .alias("approx_users")
     )
 
 

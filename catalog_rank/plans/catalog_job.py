@@ -15,9 +15,8 @@ from pyspark.sql import functions as F
 from catalog_rank.operators.clean import build_roles, clean_items
 from catalog_rank.operators.index import crew_index, genre_index, name_index
 from catalog_rank.operators.match import population
-from catalog_rank.operators.rank import BASE_TOP_ROWS, base_top_list, population_stats, ranking_stats
+from catalog_rank.operators.rank import ranking_stats
 from catalog_rank.sources.catalog import (
-    BASE_TOP_TABLE,
     STATS_TABLE,
     TABLE_NAMES,
     Catalog,
@@ -55,9 +54,7 @@ def publish_catalog(
     ``cap`` limits each raw input to that many rows before cleaning, for trial
     runs (0 or None: no cap). Every table is overwritten, so nothing of an
     earlier run at ``location`` survives. The one-row ranking statistics of
-    the items, and the list of best items by base score, are stored beside
-    them. ``partitions`` fixes the number of
-    files of ``Movies`` and ``Roles`` (hash-clustered by ``movieId``); by
+    the items are stored beside them. ``partitions`` fixes the number of files of ``Movies`` and ``Roles`` (hash-clustered by ``movieId``); by
     default they keep the partitioning they were computed with. Returns the
     row counts read back.
     """
@@ -70,10 +67,7 @@ def publish_catalog(
     write_roles(roles, location)
 
     stored_movies = read_table(spark, location, "Movies")
-    items = population(stored_movies)
-    write_table(ranking_stats(items), table_path(location, STATS_TABLE))
-    base_top = base_top_list(items, population_stats(items), BASE_TOP_ROWS)
-    write_table(base_top.coalesce(1), table_path(location, BASE_TOP_TABLE))
+    write_table(ranking_stats(population(stored_movies)), table_path(location, STATS_TABLE))
     write_genre_index(genre_index(stored_movies), table_path(location, "GenreIndex"))
     stored_roles = read_table(spark, location, "Roles")
     write_name_index(name_index(stored_roles), location)

@@ -45,8 +45,7 @@ def _rating_rows(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def _search_requests(spark: SparkSession, raw_dir: str) -> DataFrame:
-    # Request text needs only light normalization, so it is read as stored.
-    return read_raw_table(spark, raw_dir, "search_requests", spread_rows=False)
+    return read_raw_table(spark, raw_dir, "search_requests")
 
 
 def _catalog(spark: SparkSession, raw_dir: str) -> Catalog:
@@ -247,8 +246,10 @@ def parquet_roundtrip(spark: SparkSession, raw_dir: str) -> DataFrame:
         write_table(written, path)
         back = spark.read.schema(written.schema).parquet(path)
         same_schema = _type_names(spark.read.parquet(path)) == _type_names(written)
-        difference = written.exceptAll(back).unionAll(back.exceptAll(written))
-        rows_equal = difference.select((F.count(F.lit(1)) == 0).alias("equal")).scalar()
+        # Each row weighs 1 where it was written and -1 where it was read: equal tables leave nothing.
+        both = written.withColumn("_side", F.lit(1)).unionAll(back.withColumn("_side", F.lit(-1)))
+        left = both.groupBy(*written.columns).agg(F.sum("_side").alias("_left")).where("_left <> 0")
+        rows_equal = left.select((F.count(F.lit(1)) == 0).alias("equal")).scalar()
         parts.append(
             back.agg(F.count(F.lit(1)).alias("rows")).select(
                 F.lit(name).alias("table"), "rows", (rows_equal & F.lit(same_schema)).alias("same")

@@ -15,9 +15,8 @@ Tables are written with a layout chosen for the searches that read them:
   several writer tasks by item id.
 
 Beside the five tables, ``RankingStats`` holds one row of population
-statistics of ``Movies`` (rating moments and bounds, year bounds), and
-``BaseTop`` the best items by their request-independent base score, numbered
-by ``base_rank``. Searches read these instead of scanning every item again.
+statistics of ``Movies`` (rating moments and bounds, year bounds). Searches
+read it instead of aggregating every item again.
 
 The number of output partitions follows the session's shuffle settings and
 adaptive execution, so it grows with the data instead of being fixed.
@@ -100,13 +99,8 @@ RANKING_STATS_SCHEMA = T.StructType(
 
 STATS_TABLE = "RankingStats"
 
-BASE_TOP_SCHEMA = T.StructType([*MOVIES_SCHEMA.fields, T.StructField("base_rank", T.IntegerType())])
-
-BASE_TOP_TABLE = "BaseTop"
-
 STORED_SCHEMAS = {
     STATS_TABLE: RANKING_STATS_SCHEMA,
-    BASE_TOP_TABLE: BASE_TOP_SCHEMA,
     "Movies": MOVIES_SCHEMA,
     "Roles": ROLES_SCHEMA,
     "GenreIndex": GENRE_INDEX_STORED_SCHEMA,
@@ -125,7 +119,6 @@ class Catalog:
     name_index: DataFrame
     crew_index: DataFrame
     stats: DataFrame | None = None
-    base_top: DataFrame | None = None
 
     def table(self, name: str) -> DataFrame:
         return {
@@ -204,11 +197,7 @@ def read_genre_index(spark: SparkSession, path: str) -> DataFrame:
 def read_catalog(spark: SparkSession, location: str) -> Catalog:
     """Open the published catalog tables; only schemas and file listings are read."""
     tables = [read_table(spark, location, name) for name in TABLE_NAMES]
-    return Catalog(
-        *tables,
-        stats=read_if_present(spark, location, STATS_TABLE),
-        base_top=read_if_present(spark, location, BASE_TOP_TABLE),
-    )
+    return Catalog(*tables, stats=read_if_present(spark, location, STATS_TABLE))
 
 
 def read_if_present(spark: SparkSession, location: str, name: str) -> DataFrame | None:

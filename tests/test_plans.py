@@ -78,13 +78,9 @@ def test_jobs_stay_on_the_jvm(spark, job):
     assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
 
 
-def test_spread_only_repartitions_small_inputs(spark):
-    from catalog_rank.sources.raw import spread
-
-    parallelism = spark.sparkContext.defaultParallelism
-    few = spark.range(100).coalesce(1)
-    many = spark.range(0, 100, numPartitions=parallelism)
-    assert spread(few).rdd.getNumPartitions() == parallelism
-    assert "RoundRobinPartitioning" in plan(spread(few))
-    assert spread(many).rdd.getNumPartitions() == parallelism
-    assert "Exchange" not in plan(spread(many))
+def test_credits_are_shuffled_once_up_to_the_name_index(spark):
+    from catalog_rank.operators.clean import build_roles
+    from catalog_rank.operators.index import name_index
+
+    _, credits = raw_tables(spark)
+    assert plan(name_index(build_roles(credits))).count("hashpartitioning(") == 1
