@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from catalog_rank.functions.numbers import lenient_long
 from catalog_rank.operators.clean import build_roles, clean_items
 from catalog_rank.operators.index import crew_index, genre_index, name_index
 from catalog_rank.operators.match import population
@@ -75,6 +76,55 @@ def publish_catalog(
     return table_counts(spark, location)
 
 
+def refresh_catalog(
+    spark: SparkSession, location: str, refreshed: str, movie_meta: DataFrame, credit_rows: DataFrame
+) -> DataFrame:
+    """Bring the catalog at ``location`` up to date with a later, partial export.
+
+    Every movie whose id either input names is replaced by what the export
+    yields for it, which is nothing if its rows are no longer valid. So the
+    export must hold both the record and the credits of a movie that it names.
+    The result is a whole catalog at ``refreshed``, a folder of its own:
+    readers of the old one are not disturbed, and a failed refresh can simply
+    be repeated. Only the export's cells are parsed; other rows are copied.
+    Returns, per table, the rows before, removed, added and after.
+    """
+    if location.rstrip("/") == refreshed.rstrip("/"):
+        raise ValueError("a catalog can't be refreshed in its own folder")
+    ids = movie_meta.select("id").union(credit_rows.select("id")).select(lenient_long(F.col("id")).alias("movieId"))
+    named = ids.where(F.col("movieId").isNotNull()).distinct()
+
+    def replaced(name: str, later: DataFrame) -> DataFrame:
+        kept = read_table(spark, location, name).join(named, "movieId", "left_anti")
+        return kept.unionByName(later.where(F.col("movieId").isNotNull())).select(*later.columns)
+
+    write_movies(replaced("Movies", clean_items(movie_meta)), refreshed)
+    write_roles(replaced("Roles", build_roles(credit_rows)), refreshed)
+    movies, roles = read_table(spark, refreshed, "Movies"), read_table(spark, refreshed, "Roles")
+    write_table(ranking_stats(population(movies)), table_path(refreshed, STATS_TABLE))
+    later_items = movies.join(named, "movieId", "left_semi")
+    later_roles = roles.join(named, "movieId", "left_semi")
+    write_genre_index(replaced("GenreIndex", genre_index(later_items)), table_path(refreshed, "GenreIndex"))
+    write_name_index(replaced("ActorIndex", name_index(later_roles)), refreshed)
+    write_crew_index(replaced("CrewIndex", crew_index(later_roles)), refreshed)
+
+    mark = named.withColumn("named", F.lit(1))
+    parts = []
+    for name in TABLE_NAMES:
+        old, new = (
+            read_table(spark, where, name).select("movieId").join(mark, "movieId", "left")
+            .agg(F.count(F.lit(1)).alias("rows"), F.count("named").alias("named"))
+            for where in (location, refreshed)
+        )
+        before = old.select(F.lit(name).alias("table"), F.col("rows").alias("old_rows"), F.col("named").alias("removed"))
+        after = new.select(F.lit(name).alias("table"), F.col("named").alias("added"), "rows")
+        parts.append(before.join(after, "table"))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
 def table_counts(spark: SparkSession, location: str) -> DataFrame:
     """Row count of each catalog table present at ``location``; missing ones are skipped."""
     parts = []
