@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from catalog_rank.llm import decontamination, language, mixing, sharding, simhash
 from catalog_rank.llm.language_model import score_texts
-from catalog_rank.llm.lines import without_repeated_lines
+from catalog_rank.llm.lines import without_repeated_passages
 from catalog_rank.llm.quality import judged
 from catalog_rank.llm.secret_scan import find_secrets
 
@@ -69,9 +69,9 @@ def secrets(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def distinct_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document without the passages of lines that repeat from earlier ones."""
-    return without_repeated_lines(table(spark, folder, "documents").select("doc_id", "text"))
+def distinct_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the passages that repeat from earlier ones."""
+    return without_repeated_passages(table(spark, folder, "documents").select("doc_id", "text"))
 
 
 def text_scores(spark: SparkSession, folder: str) -> DataFrame:

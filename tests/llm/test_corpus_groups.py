@@ -163,7 +163,7 @@ def test_shards_fit_their_limit(spark):
     assert sharding.assign_shards(docs.limit(0)).count() == 0
 
 
-def test_later_repeats_of_lines_are_cut(spark):
+def test_later_repeats_are_cut(spark):
     def line(i, n):
         return " ".join(f"{i}.{k}" for k in range(n))
 
@@ -178,20 +178,52 @@ def test_later_repeats_of_lines_are_cut(spark):
         (6, ""),
         (7, "\n".join(["one", *passage, "end"])),
         (7, "\n".join(["one", *passage, "end"])),
+        (8, f"put {' '.join(passage).upper()}\ninside {long} a line"),
+        (8, f"another text of the same id {long}"),
         (None, long),
     ]
     docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("repeats_id", F.lit(1))
-    found = defaultdict(list)
-    for r in lines.without_repeated_lines(docs).collect():
-        found[r.doc_id].append((r.text, r.removed_lines))
+    found = defaultdict(set)
+    for r in lines.without_repeated_passages(docs).collect():
+        found[r.doc_id].add((r.text, r.removed_words))
     assert dict(found) == {
-        1: [(rows[0][1], 0)],
-        2: [("\n".join(["two", line("t", 70), "fin", long]), 5)],
-        3: [("\n".join([passage[0], "three", "", "x"]), 2)],
-        4: [(rows[3][1], 0)],
-        5: [(None, 0)],
-        6: [("", 0)],
-        7: [("", 7), ("", 7)],
-        None: [(long, 0)],
+        1: {(rows[0][1], 0)},
+        2: {("\n".join(["two", line("t", 70), "fin", long]), 58)},
+        3: {("\n".join([passage[0], "three", "x"]), 120)},
+        4: {(rows[3][1], 0)},
+        5: {(None, 0)},
+        6: {("", 0)},
+        7: {("", 60)},
+        8: {("put\ninside a line", 118), ("another text of the same id", 60)},
+        None: {(long, 0)},
     }
-    assert lines.without_repeated_lines(docs.limit(0)).count() == 0
+    assert lines.without_repeated_passages(docs.limit(0)).count() == 0
+
+
+def test_no_repeat_of_fifty_words_stays(spark):
+    rng = random.Random(8)
+    words = [f"w{i}" for i in range(3000)]
+    texts = []
+    for _ in range(80):
+        text = rng.choices(words, k=rng.randrange(120))
+        for _ in range(rng.randrange(3) if texts else 0):
+            source = rng.choice(texts)
+            start = rng.randrange(len(source) + 1)
+            text[rng.randrange(len(text) + 1) :] = source[start : start + rng.randrange(20, 90)] + ["same"] * rng.choice([0, 0, 70])
+        texts.append(text)
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string").repartition(5)
+    kept = {r.doc_id: r for r in lines.without_repeated_passages(docs).collect()}
+
+    def runs(text, n):
+        return {tuple(text[i : i + n]) for i in range(len(text) - n + 1)}
+
+    fifty, short = set(), set()
+    for i, text in enumerate(texts):
+        left = kept[i].text.split()
+        assert len(left) + kept[i].removed_words == len(text)
+        assert not runs(left, 50) & fifty
+        if not runs(text, lines.LINE_WORDS) & short and len(runs(text, lines.LINE_WORDS)) == max(len(text) - lines.LINE_WORDS + 1, 0):
+            assert left == text
+        fifty |= runs(text, 50)
+        short |= runs(text, lines.LINE_WORDS)
+    assert sum(r.removed_words for r in kept.values()) > 500
