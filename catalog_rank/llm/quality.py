@@ -21,8 +21,9 @@ from catalog_rank.llm.words import words
 MIN_WORDS = 50
 #: Words in repeated three-word windows, in percent, above which a text always fails.
 MAX_REPEATED = 50
-#: Measures with adaptive thresholds, and the least value at which each can drop a text.
-MEASURES = {"symbol_share": 0.05, "duplicate_line_share": 0.4, "repeated_share": 0.2, "word_length": 0.0}
+#: Measures with adaptive thresholds, and the least value at which each can drop a text. In short texts the
+#: measures scatter, so that one repeated line or a few long words already stand out from their peers.
+MEASURES = {"symbol_share": 0.05, "duplicate_line_share": 0.4, "repeated_share": 0.3, "word_length": 10.0}
 #: A text fails beyond the upper quartile plus this many times the distance between median and upper quartile.
 REACH = 6.0
 #: Groups smaller than this are judged by the sketch of their language.
