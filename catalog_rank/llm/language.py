@@ -8,8 +8,6 @@ probabilities are multiplied, as those of independent witnesses.
 
 from __future__ import annotations
 
-import re
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -24,8 +22,6 @@ TRAINING_TEXTS = 4000
 TRAINING_CHARS = 300
 UNKNOWN = "und"
 
-LETTER = re.compile(r"[^\W\d_]")
-
 
 def windows(text: str) -> np.ndarray:
     """The lower-cased text's UTF-8 bytes as rows of ``WINDOW`` bytes; the last one ends with the text."""
@@ -91,7 +87,7 @@ def language(text: Column, network: ByteNetwork | None) -> Column:
         held = 0
         for value in texts:
             text = value.as_py()
-            if network is None or text is None or not LETTER.search(text):
+            if network is None or text is None or not any(map(str.isalpha, text)):
                 flush()
                 langs.append(UNKNOWN)
                 scores.append(0.0)
