@@ -58,12 +58,25 @@ BARE_NONE = (
 )
 BARE_NONE_REPLACEMENT = "$1null"
 
+# A number, truth value, record or list where a text belongs, which the JSON reader would turn into text.
+TEXT_FIELDS = sorted(
+    {f.name for s in (GENRE_SCHEMA, CAST_SCHEMA, CREW_SCHEMA) for f in s.elementType if f.dataType == T.StringType()}
+)
+QUOTED = r"""(?:'(?:[^'\\]++|\\.)*+'|"(?:[^"\\]++|\\.)*+")"""
+TEXT_KEY = rf"""['"](?:{"|".join(TEXT_FIELDS)})['"]\s*+:\s*+(?=[-0-9tf{{\[])"""
+OTHER_VALUE = (
+    r"(?:-?[0-9]++(?:\.[0-9]++)?(?:[eE][-+]?[0-9]++)?|true|false"
+    rf"""|\{{(?:{QUOTED}|[^'"{{}}])*+\}}|\[(?:{QUOTED}|[^'"\[\]])*+\])(?=\s*+[,}}])"""
+)
+MISPLACED_VALUE = rf"""(?s)\G((?:(?!{TEXT_KEY})(?:{QUOTED}|[^'"]++))*+{TEXT_KEY}){OTHER_VALUE}"""
+
 # A \xNN escape preceded by an even number of backslashes.
 HEX_ESCAPE = r"(?<!\\)((?:\\\\)*)\\x([0-9a-fA-F]{2})"
 HEX_ESCAPE_REPLACEMENT = r"$1\\u00$2"
 
-# The whole cell must be one bracketed list: outside quoted text, the first closing bracket ends it.
-LIST_SHAPE = r"""(?s)^\s*\[(?:'(?:[^'\\]++|\\.)*+'|"(?:[^"\\]++|\\.)*+"|[^'"\]]++)*+\]\s*$"""
+# The whole cell must be one bracketed list: outside quoted text, the bracket that closes the first one ends it.
+FLAT = rf"""(?:{QUOTED}|[^'"\[\]]++)*+"""
+LIST_SHAPE = rf"(?s)^\s*\[{FLAT}(?:\[{FLAT}\]{FLAT})*+\]\s*$"
 
 JSON_OPTIONS = {
     "allowSingleQuotes": "true",
@@ -87,5 +100,6 @@ def parse_records(c: Column, schema: T.ArrayType, repair: bool = True) -> Column
     the whole array.
     """
     text = repair_python_literal(c) if repair else c
+    text = F.when(text.rlike(TEXT_KEY), F.regexp_replace(text, MISPLACED_VALUE, "$1null")).otherwise(text)
     parsed = F.from_json(text, schema, JSON_OPTIONS)
     return F.when(c.rlike(LIST_SHAPE), parsed)

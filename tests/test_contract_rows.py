@@ -21,6 +21,22 @@ def test_text_after_a_nested_list_is_bad_syntax(spark):
     assert [r.r and [tuple(x) for x in r.r] for r in rows.collect()] == [[(1, "A]")], None, None]
 
 
+def test_other_types_in_text_fields_are_null(spark):
+    cells = [
+        "[{'id': 1, 'name': 7}, {'id': 2, 'name': 'B'}, {'name': -1.5e3, 'id': 3}]",
+        """[{'id': 1, 'name': {'a': "}"}}, {'id': 2, 'name': ['x', 2]}, {'id': 3, 'name': true}]""",
+        """[{'id': 1, 'name': "'name': 7, "}, {'id': 2, 'name' : None}]""",
+        "[{'id': 1, 'name': 7x}]",
+    ]
+    rows = spark.createDataFrame([(c,) for c in cells], "c string").select(parse_records(F.col("c"), GENRE_SCHEMA).alias("r"))
+    assert [r.r and [tuple(x) for x in r.r] for r in rows.collect()] == [
+        [(1, None), (2, "B"), (3, None)],
+        [(1, None), (2, None), (3, None)],
+        [(1, "'name': 7, "), (2, None)],
+        None,
+    ]
+
+
 def test_epoch_milliseconds_are_a_late_but_valid_instant(spark):
     seconds = spark.createDataFrame([(1234567890000,), (2**62,), (None,)], "s long")
     back = seconds.select(F.unix_micros(epoch_seconds_to_timestamp(F.col("s"))).alias("u")).collect()
