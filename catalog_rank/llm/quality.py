@@ -6,6 +6,10 @@ distribution of that measure among the texts of the same language and source:
 what lies far above the bulk of its peers is dropped. The distributions are
 quantile sketches, which Spark merges from partial ones, so neither a large
 source nor many sources cost a sort.
+
+The bulk reaches up to the first gap among the upper quantiles, so it takes in
+a long tail of ordinary texts but not a heap of junk beyond it. Short texts
+scatter more than long ones and may lie further above the bulk.
 """
 
 from __future__ import annotations
@@ -21,11 +25,18 @@ from catalog_rank.llm.words import words
 MIN_WORDS = 50
 #: Words in repeated three-word windows, in percent, above which a text always fails.
 MAX_REPEATED = 50
-#: Measures with adaptive thresholds, and the least value at which each can drop a text. In short texts the
-#: measures scatter, so that one repeated line or a few long words already stand out from their peers.
-MEASURES = {"symbol_share": 0.05, "duplicate_line_share": 0.4, "repeated_share": 0.3, "word_length": 10.0}
-#: A text fails beyond the upper quartile plus this many times the distance between median and upper quartile.
-REACH = 6.0
+#: Measures with adaptive thresholds: what each is a share or mean of, and how many of its counts come together.
+#: Symbols come in runs, one repeated window adds up to six words, and letters come in words of uneven length.
+MEASURES = {
+    "symbol_share": ("word_chars", 3),
+    "duplicate_line_share": ("n_lines", 1),
+    "repeated_share": ("n_words", 6),
+    "word_length": ("n_words", 2),
+}
+#: Upper quantiles among which the bulk of a group ends.
+UPPER = [q / 100 for q in range(75, 100)]
+#: A gap in a group, and a text's distance above the bulk, count from this many times the scatter.
+REACH = 1.5
 #: Groups smaller than this are judged by the sketch of their language.
 GROUP_ROWS = 100
 
@@ -106,25 +117,50 @@ def _shares(counts: DataFrame) -> DataFrame:
     )
 
 
+def _evened(measure: str) -> Column:
+    """The measure on a scale where its scatter depends on the text's length only, not on the value."""
+    root = F.sqrt(measure)
+    return root if measure == "word_length" else F.asin(root)
+
+
+def _scatter(measure: str) -> Column:
+    """Twice the standard deviation of the evened measure in texts of this length."""
+    counted, together = MEASURES[measure]
+    return F.sqrt(together / F.greatest(counted, F.lit(1)))
+
+
 def thresholds(counts: DataFrame) -> DataFrame:
-    """The threshold of every measure for each ``lang`` and ``source``, as columns ``max_<measure>``.
+    """Where the bulk of each ``lang`` and ``source`` ends, and its mean scatter.
 
-    A group of few texts tells little, so it takes its language's sketch: the
-    merged sketches of all sources in that language.
+    These are the columns ``bulk_<measure>`` and ``scatter_<measure>``, on the
+    evened scale. A group of few texts tells little, so it takes its language's
+    sketch: the merged sketches of all sources in that language.
     """
     groups = counts.groupBy("lang", "source").agg(
-        F.count("*").alias("rows"), *(F.kll_sketch_agg_double(m).alias(m) for m in MEASURES)
+        F.count("*").alias("rows"),
+        *(F.kll_sketch_agg_double(_evened(m)).alias(m) for m in MEASURES),
+        *(F.sum(_scatter(m)).alias(f"sum_{m}") for m in MEASURES),
     )
     groups = stored(groups, "quality-sketches")
-    languages = groups.groupBy(F.col("lang").alias("all_lang")).agg(*(F.kll_merge_agg_double(m).alias(f"all_{m}") for m in MEASURES))
+    languages = groups.groupBy(F.col("lang").alias("all_lang")).agg(
+        F.sum("rows").alias("all_rows"),
+        *(F.kll_merge_agg_double(m).alias(f"all_{m}") for m in MEASURES),
+        *(F.sum(f"sum_{m}").alias(f"all_sum_{m}") for m in MEASURES),
+    )
+
+    def own(column: str) -> Column:
+        return F.when(F.col("rows") >= GROUP_ROWS, F.col(column)).otherwise(F.col(f"all_{column}"))
+
+    def bulk(measure: str) -> Column:
+        def further(end: Column, value: Column) -> Column:
+            return F.when(end.isNull() | (value - end <= REACH * F.col(f"scatter_{measure}")), value).otherwise(end)
 
-    def threshold(measure: str, least: float) -> Column:
-        sketch = F.when(F.col("rows") >= GROUP_ROWS, F.col(measure)).otherwise(F.col(f"all_{measure}"))
-        middle, upper = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.5, 0.75))
-        return F.greatest(F.lit(least), upper + REACH * (upper - middle)).alias(f"max_{measure}")
+        upper = F.kll_sketch_get_quantile_double(own(measure), F.lit(UPPER))
+        return F.aggregate(upper, F.lit(None).cast("double"), further).alias(f"bulk_{measure}")
 
-    return groups.join(languages, F.col("lang").eqNullSafe(F.col("all_lang"))).select(
-        F.col("lang").alias("for_lang"), F.col("source").alias("for_source"), *(threshold(*m) for m in MEASURES.items())
+    scatter = {f"scatter_{m}": own(f"sum_{m}") / own("rows") for m in MEASURES}
+    return groups.join(languages, F.col("lang").eqNullSafe(F.col("all_lang"))).withColumns(scatter).select(
+        F.col("lang").alias("for_lang"), F.col("source").alias("for_source"), *map(bulk, MEASURES), *scatter
     )
 
 
@@ -134,7 +170,7 @@ def judged(docs: DataFrame) -> DataFrame:
     Takes ``doc_id``, ``text``, ``lang`` and ``source``; returns ``doc_id``,
     the counts of :func:`measured`, ``base_failed`` (under 50 words, or over
     half of the words in repeated windows) and ``kept``: false for those, and
-    for texts beyond a threshold of their language and source. Null languages
+for texts beyond a threshold of their language and source. of their language and source. Null languages
     and sources are groups like any other. Repeated rows come back repeated.
     """
     counts = _shares(stored(measured(docs), "quality-counts"))
@@ -143,7 +179,9 @@ def judged(docs: DataFrame) -> DataFrame:
     limits = stored(thresholds(counts.where("not base_failed")), "quality-thresholds")
     within = F.lit(True)
     for measure in MEASURES:
-        within &= F.coalesce(F.col(measure) <= F.col(f"max_{measure}"), F.lit(True))
+        # However long a text is, it isn't held to less than half its group's scatter.
+        scatter = F.greatest(_scatter(measure), F.col(f"scatter_{measure}") / 2)
+        within &= F.coalesce(_evened(measure) <= F.col(f"bulk_{measure}") + REACH * scatter, F.lit(True))
     same_group = F.col("lang").eqNullSafe(F.col("for_lang")) & F.col("source").eqNullSafe(F.col("for_source"))
     return counts.join(limits, same_group, "left").select(
         "doc_id",
