@@ -1,16 +1,20 @@
 """Secret scans: rules for known shapes, and a network for the rest.
 
 The rules find assignments to telling names, access keys and long hexadecimal
-runs. Whatever else looks like a secret, a long run of key characters with a
-digit, goes to a small convolutional network together with the text around it.
+runs. Whatever else may be a secret, any long run of key characters, goes to a
+small convolutional network together with the text around it. A run longer than
+the network's view, such as a path that ends in a key, is shown in overlapping
+pieces, and counts as a secret if one of them does.
 The network learns from labelled findings: runs that an assignment or access
 key rule found are secrets, the others are not. Each secret is also shown with
-its surroundings blanked, so that the run itself must tell.
+its surroundings blanked, so that the run itself must tell, and as a part of
+another run, as in a path.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
 from dataclasses import dataclass
 
 import numpy as np
@@ -28,24 +32,29 @@ ASSIGN = re.compile(
 ASSIGN_NAME = re.compile(r"(?i:passw|secret|token|api_?key)", re.ASCII)
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{16,}")
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+#: Characters of an assigned secret, and of a candidate, at least.
+LEAST = 12
+CANDIDATE = re.compile(rf"[A-Za-z0-9+/_-]{{{LEAST},}}={{0,2}}")
 DIGIT = re.compile(r"[0-9]")
+HIGH = bytes(b | 128 for b in range(256))
 
-#: Characters of a candidate, and of the text on either side, that the network sees.
+#: Characters of a candidate that the network sees at once of the text on either side.
 SEEN, AROUND = 40, 12
 #: Labelled findings that training takes at most.
 TRAINING_FINDINGS = 4000
 #: Share of the held-out secrets that the threshold must let through.
 RECALL = 0.95
+#: Share of the other held-out views that the threshold lies above. The rest may be secrets that no rule knows.
+BELOW = 0.99
 
-FOUND = pa.struct([("start", pa.int32()), ("end", pa.int32()), ("view", pa.binary()), ("secret", pa.bool_())])
+FOUND = pa.struct([("start", pa.int32()), ("end", pa.int32()), ("view", pa.binary()), ("digit", pa.bool_()), ("secret", pa.bool_())])
 
 
 def rule_spans(text: str) -> list[tuple[int, int, int]]:
     """``(start, kind, end)`` of what the rules find, sorted; ``kind`` counts in ``KINDS``."""
     spans = []
     if ("=" in text or ":" in text) and ASSIGN_NAME.search(text):
-        spans += [(m.start(), 0, m.end()) for m in ASSIGN.finditer(text) if len(m[1]) >= 12]
+        spans += [(m.start(), 0, m.end()) for m in ASSIGN.finditer(text) if len(m[1]) >= LEAST]
     if "AKIA" in text:
         spans += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text) if len(m[0]) >= 18]
     spans += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
@@ -53,25 +62,43 @@ def rule_spans(text: str) -> list[tuple[int, int, int]]:
 
 
 def view(text: str, start: int, end: int) -> bytes:
-    """The candidate's characters and their surroundings as bytes of one length.
+    """Up to ``SEEN`` characters of a candidate and their surroundings as bytes of one length.
 
     Surroundings have the high bit set, and other scripts one byte for all.
     """
-    before, inside, after = text[max(0, start - AROUND) : start], text[start : min(end, start + SEEN)], text[end : end + AROUND]
-    sides = [np.frombuffer(t.encode("ascii", "replace"), np.uint8) | 128 for t in (before, after)]
-    middle = np.frombuffer(inside.encode("ascii"), np.uint8)
-    return np.concatenate(
-        [np.pad(sides[0], (AROUND - len(before), 0)), np.pad(middle, (0, SEEN - len(inside))), np.pad(sides[1], (0, AROUND - len(after)))]
-    ).tobytes()
+    before, inside, after = text[max(0, start - AROUND) : start], text[start:end], text[end : end + AROUND]
+    before, after = (t.encode("ascii", "replace").translate(HIGH) for t in (before, after))
+    return before.rjust(AROUND, b"\0") + inside.encode("ascii").ljust(SEEN, b"\0") + after.ljust(AROUND, b"\0")
+
+
+def parts(start: int, end: int, spans: list[tuple[int, int, int]]) -> list[tuple[int, int, bool]]:
+    """The run cut around the rules' findings: ``(start, end, secret)`` of all parts long enough for a candidate."""
+    cut = []
+    for a, kind, b in spans:
+        cut += [(start, a, False), (max(a, start), min(b, end), kind < 2)]
+        start = b
+    return [(a, b, secret) for a, b, secret in [*cut, (start, end, False)] if b - a >= LEAST]
 
 
 def candidates(text: str, spans: list[tuple[int, int, int]]) -> list[dict]:
-    """Runs of key characters with a digit, each labelled by whether a rule for secrets found it."""
+    """Views that cover all runs of key characters, each labelled by whether a rule for secrets found it.
+
+    Views of one part of a run share its ``start`` and ``end``. Each begins half
+    a view after the one before it, and the last one ends with the part.
+    """
+    apart = []
+    for a, kind, b in spans:
+        a = max(a, apart[-1][2] if apart else 0)
+        if a < b:
+            apart.append((a, kind, b))
     found = []
     for m in CANDIDATE.finditer(text):
-        if DIGIT.search(m[0]):
-            secret = any(a < m.end() and b > m.start() and kind < 2 for a, kind, b in spans)
-            found.append({"start": m.start(), "end": m.end(), "view": view(text, m.start(), m.end()), "secret": secret})
+        within = apart[bisect_right(apart, m.start(), key=lambda s: s[2]) : bisect_left(apart, m.end(), key=lambda s: s[0])]
+        for start, end, secret in parts(m.start(), m.end(), within):
+            for at in [*range(start, end - SEEN, SEEN // 2), max(start, end - SEEN)]:
+                to = min(end, at + SEEN)
+                seen = {"view": view(text, at, to), "digit": bool(DIGIT.search(text, at, to)), "secret": secret}
+                found.append({"start": start, "end": end} | seen)
     return found
 
 
@@ -103,31 +130,48 @@ def calibrated(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
     return max(slope, 1e-3), offset
 
 
+def inside_others(secrets: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """Views of other runs with a secret in place of their end or, in turn, their beginning."""
+    filled = others[np.arange(len(secrets)) % len(others)]
+    for i, (row, secret) in enumerate(zip(filled[:, AROUND:-AROUND], secrets[:, AROUND:-AROUND], strict=True)):
+        secret = secret[secret > 0][: SEEN * 3 // 4]
+        more = np.resize(row[row > 0], SEEN - len(secret))
+        row[:] = np.concatenate([secret, more] if i % 2 else [more, secret])
+    return filled
+
+
 def train_model(found: DataFrame, findings: int = TRAINING_FINDINGS) -> SecretModel | None:
     """A model from rows of ``view`` and ``secret``; ``None`` if either outcome is too rare to learn.
 
     Takes at most ``findings`` distinct views, drawn by their hash, half of
-    each outcome. A quarter of them is held out to calibrate the network and to
-    set its threshold: above all that isn't a secret, unless that would leave
-    less than ``RECALL`` of the secrets above it.
+    each outcome. Those that are no secrets come half from views with a digit,
+    which long words would crowd out, and half from the rest. A quarter of all is
+    held out to calibrate the network and to set its threshold: above the share
+    ``BELOW`` of what no rule calls a secret, unless that would leave less than
+    ``RECALL`` of the secrets above it.
     """
-    distinct = found.select("view", "secret").distinct()
-    draw = F.xxhash64("view")
-    halves = [distinct.where(F.col("secret") == s).orderBy(draw, "view").limit(findings // 2).toPandas() for s in (False, True)]
-    if min(map(len, halves)) < 20:
+    distinct = found.select("view", "digit", "secret").distinct()
+
+    def drawn(which: Column, most: int) -> np.ndarray:
+        views = distinct.where(which).orderBy(F.xxhash64("view"), "view").limit(most).toPandas()["view"]
+        return np.frombuffer(b"".join(map(bytes, views)), np.uint8).reshape(len(views), SEEN + 2 * AROUND)
+
+    others = np.vstack([drawn(~F.col("secret") & (F.col("digit") == digit), findings // 4) for digit in (False, True)])
+    secrets = drawn(F.col("secret"), findings // 2)
+    if min(len(others), len(secrets)) < 20:
         return None
-    others, secrets = (np.frombuffer(b"".join(map(bytes, h["view"])), np.uint8).reshape(len(h), -1) for h in halves)
     alone = secrets.copy()
     alone[:, :AROUND] = alone[:, -AROUND:] = 128 | ord(" ")
-    x = np.vstack([others, secrets, alone])
-    y = np.repeat([0, 1, 1], [len(others), len(secrets), len(alone)])
-    held = np.concatenate([np.arange(len(part)) % 4 == 0 for part in (others, secrets, alone)])
+    shown = [others, secrets, alone, inside_others(secrets, others)]
+    x = np.vstack(shown)
+    y = np.repeat([0, 1, 1, 1], [len(part) for part in shown])
+    held = np.concatenate([np.arange(len(part)) // 2 % 4 == 0 for part in shown])
     network = ByteNetwork.untrained(["other", "secret"])
     network.train(x[~held], y[~held])
     slope, offset = calibrated(odds(network, [row.tobytes() for row in x[held]]), y[held])
     model = SecretModel(network, slope, offset, 0.5)
     other, likely = (model.probabilities([row.tobytes() for row in x[held & (y == k)]]) for k in (0, 1))
-    model.threshold = min(float(np.quantile(likely, 1 - RECALL, method="lower")), max(0.5, float(other.max()) + 1e-6))
+    model.threshold = min(float(np.quantile(likely, 1 - RECALL, method="lower")), max(0.5, float(np.quantile(other, BELOW, method="higher")) + 1e-6))
     return model
 
 
@@ -151,7 +195,7 @@ def scan(texts: Column) -> Column:
             ["counts", "rules", "candidates"],
         )
 
-    fields = "counts array<bigint>, rules string, candidates array<struct<start: int, end: int, view: binary, secret: boolean>>"
+    fields = "counts array<bigint>, rules string, candidates array<struct<start: int, end: int, view: binary, digit: boolean, secret: boolean>>"
     return F.arrow_udf(of_texts, fields)(texts)
 
 
@@ -165,7 +209,7 @@ def all_spans(rules: Column, found: Column, model: SecretModel | None) -> Column
         spans = []
         for rule, row in zip(rules.to_pylist(), rows, strict=True):
             known = [(int(a), KINDS.index(kind), int(b)) for kind, a, b in (s.split(":") for s in rule.split(",") if s)]
-            added = [(c["start"], 3, c["end"]) for c in row if next(likely)]
+            added = {(c["start"], 3, c["end"]) for c in row if next(likely)}
             free = [n for n in added if not any(a < n[2] and b > n[0] for a, _, b in known)]
             spans.append(_joined(known + free))
         return pa.array(spans, pa.string())
