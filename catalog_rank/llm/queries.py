@@ -11,9 +11,12 @@ from pyspark.sql import functions as F
 
 from catalog_rank.llm import decontamination, language, mixing, sharding, simhash
 from catalog_rank.llm.language_model import score_texts
+from catalog_rank.llm.lexical import best_documents
 from catalog_rank.llm.lines import without_repeated_passages
+from catalog_rank.llm.neighbours import nearest_neighbours
 from catalog_rank.llm.quality import judged
 from catalog_rank.llm.secret_scan import find_secrets
+from catalog_rank.llm.whitening import whitened
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -80,3 +83,18 @@ def text_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scores.select(
         "doc_id", held_out(5).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
     )
+
+
+def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest other embeddings of every fiftieth one."""
+    return nearest_neighbours(table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def documents_for_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty documents that best match the words of every benchmark item."""
+    return best_documents(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The first four whitened components of every embedding."""
+    return whitened(table(spark, folder, "embeddings"))
