@@ -21,14 +21,14 @@ def sql_text(s: str | None) -> str:
 
 def sql_long(x: str) -> str:
     """Lenient 64-bit integer reading of text."""
-    return rf"TRY_CAST(regexp_extract({x}, '^{WS}*([+-]?[0-9]+)(\.[0-9]*)?{WS}*$', 1) AS BIGINT)"
+    return rf"TRY_CAST(regexp_extract({x}, '^{WS}*([+-]?[0-9]+)(\.[0-9]+)?{WS}*$', 1) AS BIGINT)"
 
 
 def sql_double(x: str) -> str:
     """Lenient double reading of text: decimal, scientific, NaN or Infinity."""
     return (
-        rf"TRY_CAST(regexp_extract({x}, '^{WS}*([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
-        rf"|(?i:[+-]?inf(inity)?|nan)){WS}*$', 1) AS DOUBLE)"
+        rf"TRY_CAST(regexp_extract({x}, '^{WS}*([+-]?([0-9]+(\.[0-9]+)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
+        rf"|(?i:[+-]?infinity|nan)){WS}*$', 1) AS DOUBLE)"
     )
 
 

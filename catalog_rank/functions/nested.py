@@ -82,6 +82,8 @@ JSON_OPTIONS = {
     "allowSingleQuotes": "true",
     "allowBackslashEscapingAnyCharacter": "true",
     "allowNonNumericNumbers": "false",
+    # A tab inside quotes is part of the text, as in a Python literal.
+    "allowUnquotedControlChars": "true",
     "mode": "PERMISSIVE",
 }
 

@@ -16,12 +16,13 @@ from catalog_rank.functions.text import WHITE_SPACE_CLASS
 _WS = WHITE_SPACE_CLASS + "*"
 
 # Optional sign and digits, optionally a decimal point and dropped digits.
-INTEGER_TEXT = f"^{_WS}([+-]?[0-9]+)(?:\\.[0-9]*)?{_WS}$"
+INTEGER_TEXT = f"^{_WS}([+-]?[0-9]+)(?:\\.[0-9]+)?{_WS}$"
 
-# Decimal or scientific notation, or NaN / Infinity spelled as Spark reads them.
+# Decimal or scientific notation, or the words NaN and Infinity in either case.
+# A decimal point needs digits after it.
 DOUBLE_TEXT = (
-    f"^{_WS}((?i:[+-]?(?:[0-9]+(?:\\.[0-9]*)?|\\.[0-9]+)(?:e[+-]?[0-9]+)?"
-    f"|[+-]?inf(?:inity)?|nan)){_WS}$"
+    f"^{_WS}((?i:[+-]?(?:[0-9]+(?:\\.[0-9]+)?|\\.[0-9]+)(?:e[+-]?[0-9]+)?"
+    f"|[+-]?infinity|nan)){_WS}$"
 )
 
 # Four leading ASCII digits of a date; the rest is not validated.

@@ -35,7 +35,7 @@ LONG_CASES = {
     "12.7": 12,
     "-3.9": -3,
     "+5": 5,
-    "12.": 12,
+    "12.": None,
     "007": 7,
     "1e2": None,
     "1987-08-21": None,
@@ -51,10 +51,10 @@ def test_lenient_long(spark):
 
 
 def test_lenient_double(spark):
-    values = ["7.5", " 3.5 ", "1e2", "-1", "0", "10", "3,5", "abc", "", "1d", None, ".5"]
-    expected = [7.5, 3.5, 100.0, -1.0, 0.0, 10.0, None, None, None, None, None, 0.5]
+    values = ["7.5", " 3.5 ", "1e2", "-1", "0", "10", "3,5", "abc", "", "1d", None, ".5", "12.", "12.e1", "inf", "-inf"]
+    expected = [7.5, 3.5, 100.0, -1.0, 0.0, 10.0, None, None, None, None, None, 0.5, None, None, None, None]
     assert one_column(spark, values, lenient_double) == expected
-    special = one_column(spark, ["NaN", "Infinity", "-inf"], lenient_double)
+    special = one_column(spark, ["NaN", "Infinity", "-Infinity"], lenient_double)
     assert math.isnan(special[0]) and special[1] == math.inf and special[2] == -math.inf
 
 
@@ -138,6 +138,12 @@ def test_nested_none_and_escapes(spark):
     assert got[4][0]["order"] == 2
 
 
+def test_nested_text_keeps_raw_tabs(spark):
+    # made up for the test: a character name with a tab that nobody escaped
+    got = parse(spark, ["[{'id': 1, 'name': 'Ann\tLee', 'profile_path': None}, {'id': 2, 'name': \"Bo\tKim's\"}]"], CAST_SCHEMA)
+    assert [r["name"] for r in got[0]] == ["Ann\tLee", "Bo\tKim's"]
+
+
 def test_nested_malformed_cells_are_null(spark):
     cells = [
         "[{'id': 1, 'name': 'a'}, {'id': 2, 'na",
@@ -217,7 +223,7 @@ def long_by_rule(text):
 
     if text is None:
         return None
-    m = re.fullmatch(r"([+-]?[0-9]+)(?:\.[0-9]*)?", text.strip(_PY_SPACE))
+    m = re.fullmatch(r"([+-]?[0-9]+)(?:\.[0-9]+)?", text.strip(_PY_SPACE))
     if not m:
         return None
     value = int(m.group(1))
@@ -231,7 +237,7 @@ def double_by_rule(text):
     if text is None:
         return None
     core = text.strip(_PY_SPACE)
-    if not re.fullmatch(r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?", core):
+    if not re.fullmatch(r"[+-]?(?:[0-9]+(?:\.[0-9]+)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?", core):
         return None
     return float(core)
 

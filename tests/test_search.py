@@ -6,14 +6,16 @@ import pytest
 from data_location import data_dir
 from handmade import raw_tables
 from oracle import normalize
+from pyspark.sql import functions as F
 
-from catalog_rank.operators.batch import normalize_terms, search_batch
+from catalog_rank.operators.batch import normalize_terms, request_matches, search_batch, with_terms
 from catalog_rank.operators.match import (
     Request,
     candidates,
     match_all_genres,
     match_all_names,
     population,
+    role_hits,
     strict_candidates,
 )
 from catalog_rank.operators.rank import search
@@ -174,3 +176,34 @@ def test_strict_population_is_soft_rows_with_full_fractions(spark):
 def match_all_ids(catalog, request):
     ids = match_all_names(catalog, request).join(match_all_genres(catalog, request), "movieId")
     return population(catalog.movies).join(ids, "movieId", "left_semi").count()
+
+
+def test_role_hits_hand_worked(catalog):
+    """Ann Lee acts in movie 1 and is crew of movie 2; Cy Poe is both in movie 3."""
+    hits = {r.movieId: tuple(r)[1:] for r in role_hits(catalog, Request.parse("ANN  lee, cy poe, Nobody")).collect()}
+    assert hits == {1: (1, 0, 1), 2: (1, 1, 0), 3: (1, 1, 1), 4: (0, 0, 0)}
+
+
+def test_request_matches_hand_worked(spark, catalog):
+    asked = [(1, "Ann Lee, bo kim", "drama"), (2, None, "Comedy, Romance"), (3, "Nobody", ""), (4, None, None), (5, "Cy Poe", None)]
+    found = request_matches(catalog, spark.createDataFrame(asked, "request_id bigint, names string, genres string"))
+    assert {tuple(r) for r in found.collect()} == {
+        (1, 1, 2, 1, 2, 0),
+        (1, 2, 1, 1, 1, 1),
+        (2, 1, 0, 1, 0, 0),
+        (2, 3, 0, 1, 0, 0),
+        (5, 3, 1, 0, 1, 1),
+    }
+
+
+def test_popular_term_is_dealt_to_many_tasks(spark):
+    index = spark.range(2000).select(F.col("id").alias("movieId"), F.lit("Drama").alias("genre"))
+    terms = spark.createDataFrame([(1, "Drama"), (2, "Drama"), (3, "Comedy")], "request_id bigint, term string")
+    found = with_terms(index.hint("shuffle_merge"), "genre", terms)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        sizes = [r["count"] for r in found.groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert found.columns == ["genre", "movieId", "request_id"] and found.distinct().count() == 4000
+    assert sum(sizes) == 4000 and max(sizes) < 2000

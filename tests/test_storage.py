@@ -6,6 +6,7 @@ import os
 
 import pytest
 from handmade import raw_tables
+from pyspark.sql import functions as F
 
 from catalog_rank.operators.index import genre_index
 from catalog_rank.operators.match import Request
@@ -49,6 +50,15 @@ def test_stored_search_equals_search_in_memory(spark, scratch, request_text):
     assert stored == memory
 
 
+def test_tables_in_a_fixed_number_of_files(spark, scratch):
+    publish_catalog(spark, *raw_tables(spark), scratch, partitions=3)
+    for name, rows in {"Movies": 4, "Roles": 6}.items():
+        table = read_catalog(spark, scratch).table(name)
+        assert table.count() == rows and 1 < len(table.inputFiles()) <= 3
+        files = table.select("movieId", F.input_file_name().alias("file")).distinct()
+        assert files.count() == table.select("movieId").distinct().count()
+
+
 def test_rerun_replaces_earlier_output(spark, scratch):
     movie_meta, credit_rows = raw_tables(spark)
     capped = counts(publish_catalog(spark, movie_meta, credit_rows, scratch, cap=1))
