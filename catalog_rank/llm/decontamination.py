@@ -6,10 +6,12 @@ so likeness of the whole texts says nothing; the search asks for containment
 instead, in two steps:
 
 1. Every item is put into a partition by its number of shingles and keeps a
-   MinHash sketch, its smallest shingle hashes. The partition's largest size
-   sets the sketch's length such that a document can't hold enough of the item
-   and still miss the whole sketch. Documents with any hash of a sketch are
-   candidates.
+   MinHash sketch, its smallest shingle hashes, those that few items hold before
+   others. The partition's largest size sets the sketch's length such that a
+   document can't hold enough of the item and still miss the whole sketch.
+   Documents with any hash of a sketch are candidates, so a phrase common to
+   many items makes none as long as these have others. Items of equal words are
+   searched for once.
 2. Candidates are verified on the shingles themselves.
 
 Words are runs of letters and digits in lower case, so changed punctuation,
@@ -47,11 +49,13 @@ def _hashed(texts: DataFrame, *keys: str) -> DataFrame:
 
 
 def sketches(items: DataFrame, containment: float = CONTAINMENT) -> DataFrame:
-    """``item`` and ``shingle`` for the smallest hashes of each row of ``item``, ``words``."""
-    sets = _hashed(items, "item").groupBy("item").agg(F.array_sort(F.collect_set("shingle")).alias("all"))
+    """``item`` and ``shingle`` for the rarest, then smallest hashes of each row of ``item``, ``words``."""
+    hashes = stored(_hashed(items, "item").distinct(), "benchmark-shingles")
+    holders = hashes.groupBy("shingle").agg(F.count("*").alias("holders"))
+    sets = hashes.join(holders, "shingle").groupBy("item").agg(F.sort_array(F.collect_list(F.struct("holders", "shingle"))).alias("all"))
     largest = F.pow(2, F.ceil(F.log2(F.size("all"))))  # of the item's size partition
     length = F.floor(largest * (1 - containment) + 1e-9).cast("int") + 1
-    return sets.select("item", F.explode(F.slice("all", F.lit(1), length)).alias("shingle"))
+    return sets.select("item", F.explode(F.slice("all.shingle", F.lit(1), length)).alias("shingle"))
 
 
 def leaked_items(docs: DataFrame, benchmark: DataFrame, containment: float = CONTAINMENT) -> DataFrame:
@@ -64,13 +68,9 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, containment: float = CON
     words. Null and empty texts hold nothing and are held by nothing. Rows
     without a ``doc_id`` are passed over, as no result could name them.
     """
-    items = stored(
-        benchmark.select("item_id", plain_words(F.col("text")).alias("words"))
-        .where(F.size("words") > 0)
-        .distinct()
-        .withColumn("item", F.xxhash64("item_id", "words")),
-        "benchmark-items",
-    )
+    worded = benchmark.select("item_id", plain_words(F.col("text")).alias("words")).where(F.size("words") > 0)
+    named_items = stored(worded.distinct().withColumn("item", F.xxhash64("words")), "benchmark-items")
+    items = named_items.select("item", "words").distinct()
     index = stored(sketches(items, containment), "benchmark-sketches")
     named = docs.where("doc_id is not null").select("doc_id", plain_words(F.col("text")).alias("words"))
     candidates = stored(
@@ -84,12 +84,13 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, containment: float = CON
     pairs = (
         named.select("doc_id", spaced.alias("document"))
         .join(candidates, "doc_id")
-        .join(items.select("item", "item_id", shingles.alias("shingles")), "item")
+        .join(items.select("item", shingles.alias("shingles")), "item")
     )
     held = F.filter("shingles", lambda s: F.contains(F.col("document"), F.concat(F.lit(" "), s, F.lit(" "))))
     return (
-        pairs.select("doc_id", "item_id", (F.size(held) / F.size("shingles")).alias("containment"))
+        pairs.select("doc_id", "item", (F.size(held) / F.size("shingles")).alias("containment"))
         .where(F.col("containment") >= containment)
+        .join(named_items.select("item", "item_id"), "item")
         .groupBy("doc_id", "item_id")
         .agg(F.max("containment").alias("containment"))
     )

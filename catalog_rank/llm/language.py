@@ -2,15 +2,16 @@
 
 The network is trained in numpy on a bounded sample of labelled texts; once
 trained, some hundred kilobytes large, it travels with the tasks that
-apply it. A text is cut into windows of fixed length that cover all of it; their
-probabilities are multiplied, as those of independent witnesses.
+apply it. A text, however long, is cut into windows of fixed length that cover
+all of it; their probabilities are multiplied, as those of independent witnesses.
+Repeated rows each get their language.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from catalog_rank.llm.network import ByteNetwork, log_softmax
@@ -35,21 +36,23 @@ def windows(text: str) -> np.ndarray:
 def train_network(labelled: DataFrame, texts: int = TRAINING_TEXTS) -> ByteNetwork | None:
     """A network trained on at most ``texts`` rows of ``text`` and ``lang``; ``None`` if there are none.
 
-    The sample is drawn by a hash of the texts, the same share of ``texts``
-    from every language that has so many. Rows without language or letters
-    are passed over.
+    The sample is drawn by a hash of the texts, copies counting once, and every
+    language gives as many of its texts as any other, if it has them. Rows
+    without language or letters are passed over.
     """
-    usable = labelled.select("text", "lang").where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    counts = usable.groupBy("lang").agg(F.count("*").alias("rows"))
-    draw = F.pmod(F.xxhash64("text"), F.lit(1 << 30))
-    share = F.lit(texts) / F.col("languages") / F.col("rows")
+    usable = labelled.select("text", "lang", F.xxhash64("text").alias("draw"))
+    usable = usable.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    distinct = usable.select("lang", "draw").distinct()
+    share = max(texts // max(usable.select("lang").distinct().count(), 1), 1)
+    drawn = distinct.withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("draw")))
+    last = drawn.where(F.col("place") <= share).groupBy("lang").agg(F.max("draw").alias("last"))
     start = F.pmod(F.xxhash64("text", F.lit(1)), F.greatest(F.length("text") - TRAINING_CHARS, F.lit(1))).cast("int")
     sample = (
-        usable.withColumn("draw", draw)
-        .join(F.broadcast(counts.crossJoin(counts.agg(F.count("*").alias("languages")))), "lang")
-        .where(F.col("draw") < share * (1 << 30))
+        usable.join(F.broadcast(last), "lang")
+        .where(F.col("draw") <= F.col("last"))
         .select("lang", "draw", F.substring("text", start + 1, F.lit(TRAINING_CHARS)).alias("text"))
-        .orderBy("draw", "lang", "text")
+        .dropDuplicates(["lang", "draw"])
+        .orderBy("draw", "lang")
         .limit(texts)
         .toPandas()
     )

@@ -37,7 +37,7 @@ MEASURES = {
 UPPER = [q / 100 for q in range(75, 100)]
 #: A gap in a group, and a text's distance above the bulk, count from this many times the scatter.
 REACH = 1.5
-#: Groups smaller than this are judged by the sketch of their language.
+#: Texts at which a group's own distribution weighs as much as that of its language.
 GROUP_ROWS = 100
 
 
@@ -133,8 +133,9 @@ def thresholds(counts: DataFrame) -> DataFrame:
     """Where the bulk of each ``lang`` and ``source`` ends, and its mean scatter.
 
     These are the columns ``bulk_<measure>`` and ``scatter_<measure>``, on the
-    evened scale. A group of few texts tells little, so it takes its language's
-    sketch: the merged sketches of all sources in that language.
+    evened scale. A group of few texts tells little, so what its own sketch says
+    is averaged with what the merged sketches of all sources in its language
+    say, weighing more the more texts it has.
     """
     groups = counts.groupBy("lang", "source").agg(
         F.count("*").alias("rows"),
@@ -148,17 +149,20 @@ def thresholds(counts: DataFrame) -> DataFrame:
         *(F.sum(f"sum_{m}").alias(f"all_sum_{m}") for m in MEASURES),
     )
 
-    def own(column: str) -> Column:
-        return F.when(F.col("rows") >= GROUP_ROWS, F.col(column)).otherwise(F.col(f"all_{column}"))
+    def averaged(own: Column, everyone: Column) -> Column:
+        return (F.col("rows") * own + GROUP_ROWS * everyone) / (F.col("rows") + GROUP_ROWS)
 
     def bulk(measure: str) -> Column:
         def further(end: Column, value: Column) -> Column:
             return F.when(end.isNull() | (value - end <= REACH * F.col(f"scatter_{measure}")), value).otherwise(end)
 
-        upper = F.kll_sketch_get_quantile_double(own(measure), F.lit(UPPER))
-        return F.aggregate(upper, F.lit(None).cast("double"), further).alias(f"bulk_{measure}")
+        def end_of(sketch: str) -> Column:
+            upper = F.kll_sketch_get_quantile_double(sketch, F.lit(UPPER))
+            return F.aggregate(upper, F.lit(None).cast("double"), further)
 
-    scatter = {f"scatter_{m}": own(f"sum_{m}") / own("rows") for m in MEASURES}
+        return averaged(end_of(measure), end_of(f"all_{measure}")).alias(f"bulk_{measure}")
+
+    scatter = {f"scatter_{m}": averaged(F.col(f"sum_{m}") / F.col("rows"), F.col(f"all_sum_{m}") / F.col("all_rows")) for m in MEASURES}
     return groups.join(languages, F.col("lang").eqNullSafe(F.col("all_lang"))).withColumns(scatter).select(
         F.col("lang").alias("for_lang"), F.col("source").alias("for_source"), *map(bulk, MEASURES), *scatter
     )
@@ -170,7 +174,7 @@ def judged(docs: DataFrame) -> DataFrame:
     Takes ``doc_id``, ``text``, ``lang`` and ``source``; returns ``doc_id``,
     the counts of :func:`measured`, ``base_failed`` (under 50 words, or over
     half of the words in repeated windows) and ``kept``: false for those, and
-for texts beyond a threshold of their language and source. of their language and source. Null languages
+    for texts beyond a threshold of their language and source. Null languages
     and sources are groups like any other. Repeated rows come back repeated.
     """
     counts = _shares(stored(measured(docs), "quality-counts"))

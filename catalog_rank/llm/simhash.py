@@ -57,16 +57,17 @@ def fingerprint(text: bytes, shingle_words: int) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
-    """``doc_id`` and ``fingerprint`` (long) of every row; a null text counts as empty."""
+    """``doc_id``, ``fingerprint`` (long) and a hash of the text, of every row; a null text counts as empty."""
 
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column("text").cast(pa.binary())
             found = np.fromiter((fingerprint(t.as_py() or b"", shingle_words) for t in texts), np.uint64, len(texts))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found.view(np.int64))], ["doc_id", "fingerprint"])
+            columns = [batch.column("doc_id"), batch.column("text_hash"), pa.array(found.view(np.int64))]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text_hash", "fingerprint"])
 
-    narrow = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    return narrow.mapInArrow(of_batches, "doc_id long, fingerprint long")
+    narrow = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), F.xxhash64("text").alias("text_hash"))
+    return narrow.mapInArrow(of_batches, "doc_id long, text_hash long, fingerprint long")
 
 
 def _cells(most_bits: int) -> Column:
@@ -201,14 +202,10 @@ def near_links(prints: DataFrame, most_bits: int = 4, cell_limit: int = CELL_LIM
     )
 
 
-def near_duplicates(docs: DataFrame, shingle_words: int = 4, most_bits: int = 4) -> DataFrame:
-    """The near-duplicate group of every document.
+def grouped(docs: DataFrame, shingle_words: int = 4, most_bits: int = 4) -> DataFrame:
+    """``doc_id``, ``text_hash``, ``fingerprint``, ``root`` and ``component_id`` of every row.
 
-    Takes ``doc_id`` and ``text``; returns ``doc_id``, ``fingerprint`` (16 hex
-    digits) and ``component_id``, the smallest ``doc_id`` that links reach
-    from the document, itself included. Null and empty texts have fingerprint
-    zero and are linked like any others. A null id names no group: it is passed
-    over as long as the group has another. Repeated rows come back repeated.
+    ``root`` names the group by one of its fingerprints, ``component_id`` by its smallest id.
     """
     prints = stored(fingerprints(docs, shingle_words), "simhash-fingerprints")
     classes = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "simhash-classes")
@@ -218,8 +215,20 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, most_bits: int = 4)
         "fingerprint", "first_id", root.alias("root")
     )
     smallest = linked.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    groups = stored(linked.join(smallest, "root").select("fingerprint", "component_id"), "simhash-groups")
-    return prints.join(groups, "fingerprint").select(
+    groups = stored(linked.join(smallest, "root").select("fingerprint", "root", "component_id"), "simhash-groups")
+    return prints.join(groups, "fingerprint")
+
+
+def near_duplicates(docs: DataFrame, shingle_words: int = 4, most_bits: int = 4) -> DataFrame:
+    """The near-duplicate group of every document.
+
+    Takes ``doc_id`` and ``text``; returns ``doc_id``, ``fingerprint`` (16 hex
+    digits) and ``component_id``, the smallest ``doc_id`` that links reach
+    from the document, itself included. Null and empty texts have fingerprint
+    zero and are linked like any others. A null id names no group: it is passed
+    over as long as the group has another. Repeated rows come back repeated.
+    """
+    return grouped(docs, shingle_words, most_bits).select(
         "doc_id",
         F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
         "component_id",
@@ -229,17 +238,20 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, most_bits: int = 4)
 def one_of_each_group(docs: DataFrame, shingle_words: int = 4, most_bits: int = 4) -> DataFrame:
     """The documents with all their columns, without all but one of each near-duplicate group.
 
-    The smallest id stays. If that id is repeated, one of its rows stays.
-    Documents without an id can't be told from one another and all stay.
+    The row of the smallest id stays, one without an id only if no row has one;
+    of several texts under that id the one of smallest hash, and of equal rows one.
     """
-    groups = near_duplicates(docs, shingle_words, most_bits).where("doc_id is not null")
-    ids = stored(
-        groups.groupBy(F.col("doc_id").alias("near_id"), F.col("doc_id") == F.col("component_id"))
-        .agg(F.count("*").alias("near_rows"))
-        .toDF("near_id", "near_stays", "near_rows"),
-        "simhash-ids",
-    )
-    gone = stored(ids.where("not near_stays or near_rows > 1").select("near_id"), "simhash-gone")
-    repeated = stored(ids.where("near_stays and near_rows > 1").select("near_id"), "simhash-repeated")
-    first = docs.join(repeated, docs["doc_id"] == repeated["near_id"], "left_semi").dropDuplicates(["doc_id"])
-    return docs.join(gone, docs["doc_id"] == gone["near_id"], "left_anti").union(first)
+    rows = grouped(docs, shingle_words, most_bits)
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")
+    first = rows.groupBy("root").agg(F.min(order).alias("first"), F.count("*").alias("rows"))
+    # Most documents are alone in their group, so only the others are looked up in the texts.
+    shared = stored(first.where("rows > 1").select("root", "first"), "simhash-shared")
+    known = rows.join(shared, "root").select(F.col("doc_id").alias("near_id"), F.col("text_hash").alias("near_hash"))
+    known = stored(known.distinct(), "simhash-copies")
+    stays = stored(shared.select(F.col("first.doc_id").alias("near_id"), F.col("first.text_hash").alias("near_hash")), "simhash-stays")
+
+    def same(keys: DataFrame) -> Column:
+        return docs["doc_id"].cast("long").eqNullSafe(keys["near_id"]) & (F.xxhash64(docs["text"]) == keys["near_hash"])
+
+    one_each = docs.join(stays, same(stays), "left_semi").dropDuplicates(["doc_id", "text"])
+    return docs.join(known, same(known), "left_anti").union(one_each)

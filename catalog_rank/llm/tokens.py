@@ -1,10 +1,12 @@
 """Token counts that follow edits without encoding whole texts again.
 
 A text is cut into leaves of some hundred characters, only where the tokenizer
-always starts a new piece: before a single space between two other characters.
-The leaves' token counts are summed in a segment tree that is kept with the
+always starts a new piece: before a single space between two other characters,
+and, for scripts without spaces, between a letter or digit and a punctuation
+mark. The leaves' token counts are summed in a segment tree that is kept with the
 document. An edit encodes the leaves that it touches, with a neighbour if it
-touches the cut between them, and updates the sums above these leaves.
+touches the cut between them, and updates the sums above these leaves. What has
+grown beyond two leaves is cut anew.
 """
 
 from __future__ import annotations
@@ -20,7 +22,9 @@ from pyspark.sql import functions as F
 
 #: How byte-level vocabularies split a text into pieces before merging bytes.
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-CUT = re.compile(r"(?<=\S) (?=\S)")
+#: Punctuation of ASCII, of CJK scripts, and in full width.
+MARK = r"!-/:-@\[-^`{-~、。〈-】〔-〟！-／：-＠［-｀｛-･"
+CUT = re.compile(rf"(?<=\S) (?=\S)|(?<=[^\W_])(?=[{MARK}])")
 LEAF_CHARS = 512
 
 TREE = "struct<chars: array<int>, tokens: array<int>>"
@@ -51,15 +55,19 @@ class TokenTree:
 
     @classmethod
     def of(cls, text: str, count: Callable[[str], int]) -> TokenTree:
-        parts = leaves(text)
-        size = 1 << (len(parts) - 1).bit_length()
-        tree = cls([0] * (2 * size), [0] * (2 * size))
-        for i, part in enumerate(parts):
-            tree.chars[size + i], tree.tokens[size + i] = len(part), count(part)
-        for i in range(size - 1, 0, -1):
-            tree._sum(i)
+        tree = cls([], [])
+        tree._build([(len(part), count(part)) for part in leaves(text)])
         return tree
 
+    def _build(self, sums: list[tuple[int, int]]) -> None:
+        """The tree above leaves of so many characters and tokens."""
+        size = 1 << (len(sums) - 1).bit_length()
+        more = [0] * (size - len(sums))
+        self.chars = [0] * size + [chars for chars, _ in sums] + more
+        self.tokens = [0] * size + [tokens for _, tokens in sums] + more
+        for i in range(size - 1, 0, -1):
+            self._sum(i)
+
     def _sum(self, i: int) -> None:
         self.chars[i] = self.chars[2 * i] + self.chars[2 * i + 1]
         self.tokens[i] = self.tokens[2 * i] + self.tokens[2 * i + 1]
@@ -93,10 +101,15 @@ class TokenTree:
             last, last_start = self._leaf(end)
             end = last_start + self.chars[last]
         part = text[start:at] + added + text[stop:end]
-        self._set(first, len(part), count(part))
-        for leaf in range(first + 1, last + 1):
-            if self.chars[leaf]:
-                self._set(leaf, 0, 0)
+        if len(part) > 2 * LEAF_CHARS and len(grown := leaves(part)) > 1:
+            sums = list(zip(self.chars, self.tokens, strict=True))
+            size = len(sums) // 2
+            self._build([s for s in sums[size:first] if s[0]] + [(len(p), count(p)) for p in grown] + [s for s in sums[last + 1 :] if s[0]])
+        else:
+            self._set(first, len(part), count(part))
+            for leaf in range(first + 1, last + 1):
+                if self.chars[leaf]:
+                    self._set(leaf, 0, 0)
         return text[:at] + added + text[stop:], len(part)
 
 

@@ -69,10 +69,18 @@ def test_near_duplicates_of_odd_rows(spark):
     assert {k: sorted(v, key=str) for k, v in groups.items()} == {3: [3, 7], 4: [4, 4, 5], 8: [8], 9: [9, None]}
     kept = simhash.one_of_each_group(docs)
     assert kept.columns == docs.columns
-    assert sorted((r.doc_id for r in kept.collect()), key=str) == [3, 4, 8, 9, None]
+    assert sorted((r.doc_id for r in kept.collect()), key=str) == [3, 4, 8, 9]
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_texts_under_one_id_stay_if_they_have_no_copy(spark):
+    rng = random.Random(3)
+    a, b, c, d = (" ".join(f"w{rng.randrange(900)}" for _ in range(60)) for _ in range(4))
+    rows = [(1, b), (7, a), (7, b), (9, c), (9, d), (None, d), (None, "x y z"), (None, "x y z")]
+    kept = simhash.one_of_each_group(spark.createDataFrame(rows, "doc_id long, text string").withColumn("near_id", F.lit(0)))
+    assert sorted(((r.doc_id, r.text) for r in kept.collect()), key=str) == sorted([(1, b), (7, a), (9, c), (9, d), (None, "x y z")], key=str)
+
+
 def test_fingerprint_is_a_majority_vote():
     import xxhash
 
@@ -114,6 +122,39 @@ def test_leaks_are_found_by_containment(spark):
     assert decontamination.leaked_items(docs, benchmark.limit(0)).count() == 0
 
 
+def test_leaks_equal_comparing_every_pair(spark):
+    rng = random.Random(12)
+    vocabulary = [f"w{i}" for i in range(400)]
+    opening = rng.choices(vocabulary, k=8)  # a phrase that many items begin with
+    items = [(i, opening + rng.choices(vocabulary, k=rng.randrange(5, 40))) for i in range(60)]
+    items += [(100 + i, items[0][1]) for i in range(20)] + [(200, ["only", "three", "words"])]
+    texts = []
+    for i in range(150):
+        text = rng.choices(vocabulary, k=rng.randrange(60)) + opening
+        held = list(rng.choice(items)[1])
+        if i % 3 == 0:
+            held[rng.randrange(len(held))] = "changed"
+        texts.append((i, text + held[: rng.choice([99, 99, len(held) * 3 // 4])]))
+
+    def shingles(words):
+        return {tuple(words[i : i + 5]) for i in range(max(len(words) - 4, 1))}
+
+    wanted = {}
+    for doc, text in texts:
+        for item, words in items:
+            share = len(shingles(words) & shingles(text)) / len(shingles(words))
+            if share >= 0.8:
+                wanted[doc, item] = share
+    docs, asked = ([(i, " ".join(w)) for i, w in rows] for rows in (texts, items))
+    docs, asked = spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(asked, "item_id long, text string")
+    found = {(r.doc_id, r.item_id): r.containment for r in decontamination.leaked_items(docs, asked).collect()}
+    # A document may hold a shorter item's words without these being a shingle of its own.
+    assert {k: v for k, v in found.items() if k[1] != 200} == {k: pytest.approx(v) for k, v in wanted.items() if k[1] != 200}
+    worded = spark.createDataFrame(items, "item long, words array<string>")
+    opening_hash = {r.shingle for r in decontamination._hashed(spark.createDataFrame([(1, opening)], "item long, words array<string>"), "item").collect()}
+    assert not opening_hash & {r.shingle for r in decontamination.sketches(worded.where("item < 60")).collect()}
+
+
 def test_targets_are_shared_by_weight_within_bounds(spark):
     sizes = spark.createDataFrame([("a", 600), ("a", 400), ("b", 10), ("c", 500), (None, 90), ("d", 0)], "source string, size long")
     found = {r.source: r.target for r in mixing.source_targets(sizes).collect()}
