@@ -5,10 +5,13 @@ runs. Whatever else may be a secret, any long run of key characters, goes to a
 small convolutional network together with the text around it. A run longer than
 the network's view, such as a path that ends in a key, is shown in overlapping
 pieces, and counts as a secret if one of them does.
-The network learns from labelled findings: runs that an assignment or access
-key rule found are secrets, the others are not. Each secret is also shown with
-its surroundings blanked, so that the run itself must tell, and as a part of
-another run, as in a path.
+The network learns from labelled findings: runs that a rule found are secrets,
+the others are not. As rules only find secrets of few shapes, each is also shown
+with its characters drawn anew from other alphabets of keys, with its
+surroundings blanked, so that the run itself must tell, and as a part of another
+run, as in a path; words are also shown joined to one another and to numbers, as
+in names of files. Half of all findings are kept from training. What the network
+says of these, all of them, sets the threshold.
 """
 
 from __future__ import annotations
@@ -16,6 +19,7 @@ from __future__ import annotations
 import re
 from bisect import bisect_left, bisect_right
 from dataclasses import dataclass
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -42,12 +46,25 @@ HIGH = bytes(b | 128 for b in range(256))
 SEEN, AROUND = 40, 12
 #: Labelled findings that training takes at most.
 TRAINING_FINDINGS = 4000
-#: Share of the held-out secrets that the threshold must let through.
+#: Share of the secrets kept from training that the threshold must let through.
 RECALL = 0.95
-#: Share of the other held-out views that the threshold lies above. The rest may be secrets that no rule knows.
-BELOW = 0.99
-
-FOUND = pa.struct([("start", pa.int32()), ("end", pa.int32()), ("view", pa.binary()), ("digit", pa.bool_()), ("secret", pa.bool_())])
+#: Share of the other findings kept from training that the threshold lies above. The rest may be secrets that no rule knows.
+BELOW = 0.995
+#: Alphabets of keys.
+LETTERS, CAPITALS, DIGITS = "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789"
+ALPHABETS = [
+    LETTERS + CAPITALS + DIGITS,
+    LETTERS + CAPITALS + DIGITS + "+/",
+    LETTERS + CAPITALS + DIGITS + "-_",
+    CAPITALS + DIGITS,
+    LETTERS + DIGITS,
+    DIGITS + "ABCDEF",
+]
+
+PLACE = [("start", pa.int32()), ("end", pa.int32()), ("secret", pa.bool_()), ("kept", pa.bool_())]
+FOUND = pa.struct([*PLACE, ("view", pa.binary()), ("digit", pa.bool_())])
+JUDGED = pa.struct([*PLACE, ("likely", pa.float64())])
+PLACE_FIELDS = "start: int, end: int, secret: boolean, kept: boolean"
 
 
 def rule_spans(text: str) -> list[tuple[int, int, int]]:
@@ -74,17 +91,18 @@ def view(text: str, start: int, end: int) -> bytes:
 def parts(start: int, end: int, spans: list[tuple[int, int, int]]) -> list[tuple[int, int, bool]]:
     """The run cut around the rules' findings: ``(start, end, secret)`` of all parts long enough for a candidate."""
     cut = []
-    for a, kind, b in spans:
-        cut += [(start, a, False), (max(a, start), min(b, end), kind < 2)]
+    for a, _, b in spans:
+        cut += [(start, a, False), (max(a, start), min(b, end), True)]
         start = b
     return [(a, b, secret) for a, b, secret in [*cut, (start, end, False)] if b - a >= LEAST]
 
 
 def candidates(text: str, spans: list[tuple[int, int, int]]) -> list[dict]:
-    """Views that cover all runs of key characters, each labelled by whether a rule for secrets found it.
+    """Views that cover all runs of key characters, each labelled by whether a rule found it.
 
     Views of one part of a run share its ``start`` and ``end``. Each begins half
-    a view after the one before it, and the last one ends with the part.
+    a view after the one before it, and the last one ends with the part. ``kept``
+    tells the half of all views that is kept from training.
     """
     apart = []
     for a, kind, b in spans:
@@ -97,19 +115,19 @@ def candidates(text: str, spans: list[tuple[int, int, int]]) -> list[dict]:
         for start, end, secret in parts(m.start(), m.end(), within):
             for at in [*range(start, end - SEEN, SEEN // 2), max(start, end - SEEN)]:
                 to = min(end, at + SEEN)
-                seen = {"view": view(text, at, to), "digit": bool(DIGIT.search(text, at, to)), "secret": secret}
-                found.append({"start": start, "end": end} | seen)
+                seen = view(text, at, to)
+                about = {"secret": secret, "kept": crc32(seen) % 2 == 1, "digit": bool(DIGIT.search(text, at, to))}
+                found.append({"start": start, "end": end, "view": seen} | about)
     return found
 
 
 @dataclass
 class SecretModel:
-    """The network, the line that calibrates its answers, and the least probability of a secret."""
+    """The network, and the line that calibrates its answers."""
 
     network: ByteNetwork
     slope: float
     offset: float
-    threshold: float
 
     def probabilities(self, views: list[bytes]) -> np.ndarray:
         return 1 / (1 + np.exp(-(self.slope * odds(self.network, views) + self.offset)))
@@ -130,14 +148,55 @@ def calibrated(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
     return max(slope, 1e-3), offset
 
 
+def _filled(rows: np.ndarray, runs: list[bytes]) -> np.ndarray:
+    """The views with other runs in the place of theirs."""
+    rows = rows.copy()
+    for row, run in zip(rows[:, AROUND:-AROUND], runs, strict=True):
+        row[:] = np.frombuffer(run[:SEEN].ljust(SEEN, b"\0"), np.uint8)
+    return rows
+
+
+def _runs(rows: np.ndarray) -> list[bytes]:
+    return [row.tobytes().rstrip(b"\0") for row in rows[:, AROUND:-AROUND]]
+
+
+def other_keys(secrets: np.ndarray, others: np.ndarray, rng: np.random.Generator) -> np.ndarray:
+    """Keys of all alphabets and usual lengths, where secrets stand and where other runs do."""
+    places = np.vstack([secrets, others])
+    lengths = rng.integers(LEAST + 4, SEEN + 1, len(places))
+    return _filled(places, ["".join(rng.choice(list(ALPHABETS[i % len(ALPHABETS)]), n)).encode() for i, n in enumerate(lengths)])
+
+
 def inside_others(secrets: np.ndarray, others: np.ndarray) -> np.ndarray:
-    """Views of other runs with a secret in place of their end or, in turn, their beginning."""
-    filled = others[np.arange(len(secrets)) % len(others)]
-    for i, (row, secret) in enumerate(zip(filled[:, AROUND:-AROUND], secrets[:, AROUND:-AROUND], strict=True)):
-        secret = secret[secret > 0][: SEEN * 3 // 4]
-        more = np.resize(row[row > 0], SEEN - len(secret))
-        row[:] = np.concatenate([secret, more] if i % 2 else [more, secret])
-    return filled
+    """Other runs with a secret in the place of their end or, in turn, their beginning."""
+    rows = others[np.arange(len(secrets)) % len(others)]
+    mixed = []
+    for i, (secret, other) in enumerate(zip(_runs(secrets), _runs(rows), strict=True)):
+        secret = secret[: SEEN * 3 // 4]
+        more = (other * SEEN)[: SEEN - len(secret)]
+        mixed.append(secret + more if i % 2 else more + secret)
+    return _filled(rows, mixed)
+
+
+def named_things(others: np.ndarray, rng: np.random.Generator) -> np.ndarray:
+    """Other runs joined by separators to one another and to short numbers, and numbers by themselves."""
+    runs = _runs(others)
+    joined = []
+    for i, run in enumerate(runs):
+        number = str(rng.integers(0, 10 ** int(rng.integers(1, 9)))).encode()
+        mark = b"-_/"[i % 3 : i % 3 + 1]
+        parts = [run[: rng.integers(3, 15)], number, runs[rng.integers(len(runs))][: rng.integers(3, 15)]]
+        if i % 4 == 0:
+            parts = [number.zfill(4), str(rng.integers(10**11, 10**12)).encode()]
+        rng.shuffle(parts)
+        joined.append(mark.join(parts).ljust(LEAST, b"0"))
+    return _filled(others, joined)
+
+
+def shouted(others: np.ndarray) -> np.ndarray:
+    """The views in capitals."""
+    letters = ((others & 127) >= ord("a")) & ((others & 127) <= ord("z"))
+    return others - np.uint8(32) * letters
 
 
 def train_model(found: DataFrame, findings: int = TRAINING_FINDINGS) -> SecretModel | None:
@@ -145,10 +204,10 @@ def train_model(found: DataFrame, findings: int = TRAINING_FINDINGS) -> SecretMo
 
     Takes at most ``findings`` distinct views, drawn by their hash, half of
     each outcome. Those that are no secrets come half from views with a digit,
-    which long words would crowd out, and half from the rest. A quarter of all is
-    held out to calibrate the network and to set its threshold: above the share
-    ``BELOW`` of what no rule calls a secret, unless that would leave less than
-    ``RECALL`` of the secrets above it.
+    which long words would crowd out, and half from the rest. Runs with digits
+    may be secrets that no rule knows: they are shown last, without those that
+    the network takes for secrets by then. A quarter of what is shown first is
+    held out to calibrate the network.
     """
     distinct = found.select("view", "digit", "secret").distinct()
 
@@ -156,23 +215,27 @@ def train_model(found: DataFrame, findings: int = TRAINING_FINDINGS) -> SecretMo
         views = distinct.where(which).orderBy(F.xxhash64("view"), "view").limit(most).toPandas()["view"]
         return np.frombuffer(b"".join(map(bytes, views)), np.uint8).reshape(len(views), SEEN + 2 * AROUND)
 
-    others = np.vstack([drawn(~F.col("secret") & (F.col("digit") == digit), findings // 4) for digit in (False, True)])
+    others, with_digits = (drawn(~F.col("secret") & (F.col("digit") == digit), findings // 4) for digit in (False, True))
     secrets = drawn(F.col("secret"), findings // 2)
-    if min(len(others), len(secrets)) < 20:
+    if min(len(others) + len(with_digits), len(secrets)) < 20:
         return None
-    alone = secrets.copy()
+    others = others if len(others) else with_digits
+    rng = np.random.default_rng(0)
+    keys = other_keys(secrets, others, rng)
+    alone = np.vstack([secrets, keys])
     alone[:, :AROUND] = alone[:, -AROUND:] = 128 | ord(" ")
-    shown = [others, secrets, alone, inside_others(secrets, others)]
+    names = np.vstack([named_things(others, rng), named_things(others, rng)])
+    plain = [others, shouted(others), names, shouted(names[::2])]
+    shown = [*plain, secrets, keys, alone, inside_others(np.vstack([secrets, keys]), others)]
     x = np.vstack(shown)
-    y = np.repeat([0, 1, 1, 1], [len(part) for part in shown])
+    y = np.repeat([0] * len(plain) + [1] * (len(shown) - len(plain)), [len(part) for part in shown])
     held = np.concatenate([np.arange(len(part)) // 2 % 4 == 0 for part in shown])
     network = ByteNetwork.untrained(["other", "secret"])
     network.train(x[~held], y[~held])
-    slope, offset = calibrated(odds(network, [row.tobytes() for row in x[held]]), y[held])
-    model = SecretModel(network, slope, offset, 0.5)
-    other, likely = (model.probabilities([row.tobytes() for row in x[held & (y == k)]]) for k in (0, 1))
-    model.threshold = min(float(np.quantile(likely, 1 - RECALL, method="lower")), max(0.5, float(np.quantile(other, BELOW, method="higher")) + 1e-6))
-    return model
+    if len(with_digits):
+        ordinary = with_digits[odds(network, [row.tobytes() for row in with_digits]) < 0]
+        network.train(np.vstack([x[~held], ordinary]), np.r_[y[~held], np.zeros(len(ordinary), int)], epochs=2)
+    return SecretModel(network, *calibrated(odds(network, [row.tobytes() for row in x[held]]), y[held]))
 
 
 def _joined(spans: list[tuple[int, int, int]]) -> str:
@@ -195,26 +258,50 @@ def scan(texts: Column) -> Column:
             ["counts", "rules", "candidates"],
         )
 
-    fields = "counts array<bigint>, rules string, candidates array<struct<start: int, end: int, view: binary, digit: boolean, secret: boolean>>"
+    fields = f"counts array<bigint>, rules string, candidates array<struct<{PLACE_FIELDS}, view: binary, digit: boolean>>"
     return F.arrow_udf(of_texts, fields)(texts)
 
 
-def all_spans(rules: Column, found: Column, model: SecretModel | None) -> Column:
-    """The rules' spans and, apart from these, the candidates that the model takes for secrets."""
+def judged(found: Column, model: SecretModel | None) -> Column:
+    """The candidates with ``likely``, the model's probability of a secret, in place of their views."""
 
-    def of_rows(rules: pa.Array, found: pa.Array) -> pa.Array:
+    def of_rows(found: pa.Array) -> pa.Array:
         rows = found.to_pylist()
         views = [c["view"] for row in rows for c in row]
-        likely = iter(model.probabilities(views) >= model.threshold if model and views else [False] * len(views))
+        likely = iter(model.probabilities(views).tolist() if model and views else [0.0] * len(views))
+        for row in rows:
+            for candidate in row:
+                candidate["likely"] = next(likely)
+        return pa.array(rows, pa.list_(JUDGED))
+
+    return F.arrow_udf(of_rows, f"array<struct<{PLACE_FIELDS}, likely: double>>")(found)
+
+
+def threshold(judged: DataFrame) -> float:
+    """The least probability of a secret, from all findings that training hasn't seen.
+
+    It lies above the share ``BELOW`` of what no rule calls a secret, unless
+    that would leave less than ``RECALL`` of the secrets above it.
+    """
+    other, secret = (F.when(F.col("secret") == outcome, F.col("likely")) for outcome in (False, True))
+    ends = (F.percentile_approx(other, BELOW, 10_000), F.percentile_approx(secret, 1 - RECALL, 10_000))
+    above, recalled = judged.where("kept").agg(*ends).first()
+    return min(max(0.5, (above or 0.0) + 1e-6), 1.0 if recalled is None else recalled)
+
+
+def with_network(rules: Column, found: Column, least: float) -> Column:
+    """The rules' spans and, apart from these, the candidates of probability ``least`` or more."""
+
+    def of_rows(rules: pa.Array, found: pa.Array) -> pa.Array:
         spans = []
-        for rule, row in zip(rules.to_pylist(), rows, strict=True):
+        for rule, row in zip(rules.to_pylist(), found.to_pylist(), strict=True):
             known = [(int(a), KINDS.index(kind), int(b)) for kind, a, b in (s.split(":") for s in rule.split(",") if s)]
-            added = {(c["start"], 3, c["end"]) for c in row if next(likely)}
-            free = [n for n in added if not any(a < n[2] and b > n[0] for a, _, b in known)]
-            spans.append(_joined(known + free))
+            added = {(c["start"], 3, c["end"]) for c in row}
+            spans.append(_joined(known + [n for n in added if not any(a < n[2] and b > n[0] for a, _, b in known)]))
         return pa.array(spans, pa.string())
 
-    return F.arrow_udf(of_rows, "string")(rules, found)
+    likely = F.filter(found, lambda c: c["likely"] >= least)
+    return F.when(F.size(likely) == 0, rules).otherwise(F.arrow_udf(of_rows, "string")(rules, likely))
 
 
 def find_secrets(docs: DataFrame) -> DataFrame:
@@ -228,10 +315,12 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     come back repeated. With too few labelled findings only the rules speak.
     """
     found = stored(docs.select("doc_id", scan(F.col("text")).alias("found")).select("doc_id", "found.*"), "secret-findings")
-    model = train_model(found.select(F.inline("candidates")))
-    return found.select(
+    model = train_model(found.select(F.inline("candidates")).where(~F.col("kept")))
+    seen = stored(found.select("doc_id", "counts", "rules", judged(F.col("candidates"), model).alias("judged")), "secret-views")
+    least = threshold(seen.select(F.inline("judged"))) if model else 2.0
+    return seen.select(
         "doc_id",
         *(F.get("counts", F.lit(i)).alias(f"n_{kind}") for i, kind in enumerate(KINDS[:3])),
         F.col("rules").alias("rule_spans"),
-        all_spans(F.col("rules"), F.col("candidates"), model).alias("spans"),
+        with_network(F.col("rules"), F.col("judged"), least).alias("spans"),
     )
