@@ -16,7 +16,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from catalog_rank.functions.text import tag_name_py
-from catalog_rank.operators import arrivals, batch, clean, discovery, index, match, profile, rank, ratings
+from catalog_rank.operators import (
+    arrivals,
+    batch,
+    clean,
+    discovery,
+    index,
+    match,
+    profile,
+    rank,
+    rating_history,
+    ratings,
+    similarity,
+    text_search,
+)
 from catalog_rank.operators.match import Request
 from catalog_rank.plans.example import EXAMPLE_CAP, EXAMPLE_GENRE, EXAMPLE_GENRES, EXAMPLE_K, EXAMPLE_NAMES
 from catalog_rank.plans.catalog_job import catalog_in_memory, publish_catalog, table_counts, table_preview
@@ -348,6 +361,27 @@ def suggest_names(spark: SparkSession, raw_dir: str, most_edits: int = 2) -> Dat
     return discovery.suggest_names(terms, index.name_index(_roles(spark, raw_dir)), most_edits)
 
 
+def search_texts(spark: SparkSession, raw_dir: str, words: str = "secret island murder", k: int = 10) -> DataFrame:
+    """The k movies whose overview and tagline match free words best."""
+    return text_search.text_search(_movie_meta(spark, raw_dir), words, k)
+
+
+def similar_movies(spark: SparkSession, raw_dir: str, k: int = 10, least_users: int = 5) -> DataFrame:
+    """Per movie, the k movies that the same users rated most alike."""
+    arrived = clean.clean_ratings(read_raw_table(spark, raw_dir, "rating_arrivals"))
+    return similarity.similar_movies(arrived, k, least_users)
+
+
+def trending_movies(spark: SparkSession, raw_dir: str, k: int = 10, half_life: int = 7) -> DataFrame:
+    """Per day, the k movies rated most of late, recent ratings counting more."""
+    return rating_history.trending_movies(_ratings(spark, raw_dir), k, half_life)
+
+
+def rating_before_event(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Each rating with the movie's number and mean of ratings just before it."""
+    return rating_history.before_each_rating(_ratings(spark, raw_dir))
+
+
 # ---------------------------------------------------------------- matching
 
 
