@@ -147,17 +147,18 @@ def mix(docs: DataFrame, most_passes: int = 3) -> DataFrame:
 def mixed_documents(docs: DataFrame, most_passes: int = 3) -> DataFrame:
     """The documents of the mix with all their columns, repeated as often as the mix takes them.
 
-    A row is found again by its id and size, so repeated rows each come as
-    often as one of them is taken. Documents without an id can't be found
-    again and are left out, as are those without words.
+    A row is found again by its id, or by its text if it has none, and its size.
+    So repeated rows each come as often as one of them is taken. Documents
+    without words are left out.
     """
+    known = F.coalesce("doc_id", F.xxhash64("text").cast(docs.schema["doc_id"].dataType))
     taken = (
-        mix(docs, most_passes)
+        mix(docs.select(known.alias("doc_id"), "text", "source"), most_passes)
         .where("copies > 0")
         .groupBy(F.col("doc_id").alias("mix_id"), F.col("size").alias("mix_size"))
         .agg(F.max("copies").alias("mix_copies"))
     )
-    inner = docs.select(F.struct("*").alias("doc"), F.col("doc_id").alias("mix_id"), word_count(F.col("text")).alias("mix_size"))
+    inner = docs.select(F.struct("*").alias("doc"), known.alias("mix_id"), word_count(F.col("text")).alias("mix_size"))
     # What the mix takes grows with the corpus: it is never sent whole to every executor.
     return (
         inner.join(stored(taken, "mix-taken").hint("merge"), ["mix_id", "mix_size"])

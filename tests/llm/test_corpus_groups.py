@@ -184,6 +184,13 @@ def test_mix_comes_near_its_targets(spark):
     assert mixing.mix(docs.limit(0)).count() == 0
 
 
+def test_documents_without_id_are_mixed_too(spark):
+    rows = [(i if i % 3 else None, f"w{i} " * (5 + i % 4), None, "a") for i in range(60)]
+    mixed = mixing.mixed_documents(spark.createDataFrame(rows, DOCS)).collect()
+    assert sorted(map(tuple, mixed), key=str) == sorted(rows, key=str)
+    assert mixing.mixed_documents(spark.createDataFrame([], DOCS)).count() == 0
+
+
 def test_shards_fit_their_limit(spark):
     rng = random.Random(9)
     rows = [(i, "x" * rng.randint(0, 900), None, None) for i in range(400)]
