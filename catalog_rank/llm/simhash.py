@@ -246,12 +246,16 @@ def one_of_each_group(docs: DataFrame, shingle_words: int = 4, most_bits: int =
     first = rows.groupBy("root").agg(F.min(order).alias("first"), F.count("*").alias("rows"))
     # Most documents are alone in their group, so only the others are looked up in the texts.
     shared = stored(first.where("rows > 1").select("root", "first"), "simhash-shared")
-    known = rows.join(shared, "root").select(F.col("doc_id").alias("near_id"), F.col("text_hash").alias("near_hash"))
-    known = stored(known.distinct(), "simhash-copies")
-    stays = stored(shared.select(F.col("first.doc_id").alias("near_id"), F.col("first.text_hash").alias("near_hash")), "simhash-stays")
-
-    def same(keys: DataFrame) -> Column:
-        return docs["doc_id"].cast("long").eqNullSafe(keys["near_id"]) & (F.xxhash64(docs["text"]) == keys["near_hash"])
-
-    one_each = docs.join(stays, same(stays), "left_semi").dropDuplicates(["doc_id", "text"])
-    return docs.join(known, same(known), "left_anti").union(one_each)
+    stays = F.col("first.doc_id").eqNullSafe(F.col("doc_id")) & (F.col("first.text_hash") == F.col("text_hash"))
+    copies = stored(
+        rows.join(shared, "root")
+        .groupBy(F.xxhash64("doc_id", "text_hash").alias("near_key"), stays.alias("near_stays"))
+        .agg(F.count("*").alias("near_rows")),
+        "simhash-copies",
+    )
+    key = F.xxhash64(docs["doc_id"].cast("long"), F.xxhash64(docs["text"]))
+    repeated = stored(copies.where("near_stays and near_rows > 1").select("near_key"), "simhash-repeated")
+    one_each = docs.join(repeated, key == repeated["near_key"], "left_semi").dropDuplicates(["doc_id", "text"])
+    # What goes grows with the corpus: it is never sent whole to every executor.
+    gone = copies.where("not near_stays or near_rows > 1").select("near_key").hint("merge")
+    return docs.join(gone, key == gone["near_key"], "left_anti").union(one_each)
