@@ -30,7 +30,7 @@ def mapped(array: np.ndarray) -> np.ndarray:
 
 
 class EliasFano:
-    """Strictly increasing 64-bit values."""
+    """Sorted 64-bit values; for ``find`` all different."""
 
     def __init__(self, values: np.ndarray) -> None:
         self.size = n = len(values)
@@ -49,14 +49,23 @@ class EliasFano:
         over = (start & 63) + self.width > 64
         np.bitwise_or.at(low, (start[over] >> 6) + 1, rest[over] >> (np.uint64(64) - shift[over]))
         self.unary, self.low = mapped(unary), mapped(low)
-        self.zeros = np.r_[0, np.cumsum(64 - np.bitwise_count(unary).astype(np.int64))]
+        self.ones = np.r_[0, np.cumsum(np.bitwise_count(unary).astype(np.int64))]
+        self.zeros = np.arange(len(self.ones)) * 64 - self.ones
 
     def _zero(self, k: np.ndarray) -> np.ndarray:
         """Where the zero number ``k`` of the unary part is, counted from 0."""
         word = np.searchsorted(self.zeros, k, "right") - 1
-        left = k - self.zeros[word]
-        bits = ~self.unary[word]
-        at = np.zeros(len(k), np.int64)
+        return self._bit(word, k - self.zeros[word], ~self.unary[word])
+
+    def _one(self, k: np.ndarray) -> np.ndarray:
+        """The same for ones."""
+        word = np.searchsorted(self.ones, k, "right") - 1
+        return self._bit(word, k - self.ones[word], self.unary[word])
+
+    @staticmethod
+    def _bit(word: np.ndarray, left: np.ndarray, bits: np.ndarray) -> np.ndarray:
+        """Where the set bit with ``left`` others before it is, in words with these bits."""
+        at = np.zeros(len(word), np.int64)
         for half in (32, 16, 8, 4, 2, 1):
             here = np.bitwise_count(bits & _mask(half)).astype(np.int64)
             up = left >= here
@@ -72,6 +81,11 @@ class EliasFano:
         above = (self.low[word + 1] << (np.uint64(63) - shift)) << ONE
         return ((self.low[word] >> shift) | above) & _mask(self.width)
 
+    def get(self, i: np.ndarray) -> np.ndarray:
+        """The values at these places."""
+        high = (self._one(i) - i).astype(np.uint64)
+        return ((high << np.uint64(self.width)) | self._low(i)).astype(np.int64)
+
     def find(self, values: np.ndarray) -> np.ndarray:
         """The place of each value, or -1: a search for its successor among the values of its high part."""
         if not self.size:
