@@ -49,7 +49,7 @@ FREQUENT = 65_536
 #: The same for pairs and runs of three.
 FREQUENT_RUNS = 8_192
 #: Bits of a word's hash that choose its cell in the table of counts.
-CELL_BITS = 20
+CELL_BITS = 18
 #: Text bytes whose tokens are dealt at once, and those hashed at once.
 BLOCK_BYTES, HASHED_BYTES = 8 << 20, 1 << 20
 #: Steps of quantised logarithms per unit.
