@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from catalog_rank.functions.duckdb_sql import ITEMS_CTE, RATINGS_CTE, sql_epoch, sql_long
+from catalog_rank.functions.duckdb_sql import ITEMS_CTE, RATINGS_CTE, sql_double, sql_epoch, sql_long
 
 CLEAN_RATINGS_SQL = f"WITH {RATINGS_CTE} SELECT * FROM ratings"
 
@@ -32,3 +32,19 @@ SELECT movieId, count(*) AS n_ratings, count(DISTINCT userId) AS n_users
 FROM ratings r
 WHERE movieId IS NOT NULL AND NOT EXISTS (SELECT 1 FROM items i WHERE i.movieId = r.movieId)
 GROUP BY movieId"""
+
+SITTINGS_SQL = f"""WITH events AS (
+  SELECT DISTINCT {sql_long('userId')} AS userId, {sql_long('movieId')} AS movieId, {sql_double('rating')} AS rating,
+         {sql_epoch(sql_long('"timestamp"'))} AS ts
+  FROM rating_arrivals
+  WHERE {sql_long('userId')} IS NOT NULL
+    AND arrived_ms::HUGEINT - {sql_long('"timestamp"')}::HUGEINT * 1000 BETWEEN 0 AND 3 * 86400000
+),
+begins AS (
+  SELECT *, coalesce(ts - lag(ts) OVER (PARTITION BY userId ORDER BY ts) > INTERVAL 3 HOUR, true) AS first FROM events
+),
+numbered AS (
+  SELECT *, count(*) FILTER (WHERE first) OVER (PARTITION BY userId ORDER BY ts) AS sitting FROM begins
+)
+SELECT userId, min(ts) AS start_ts, max(ts) AS end_ts, count(*) AS n_ratings, count(DISTINCT movieId) AS n_movies
+FROM numbered GROUP BY userId, sitting"""

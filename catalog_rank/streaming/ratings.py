@@ -31,6 +31,17 @@ RATINGS_SCHEMA = "userId bigint, movieId bigint, rating double, ts timestamp"
 STATS_CHANGES_SCHEMA = "movieId bigint, n_ratings bigint, n_users bigint, rating_sum double, batch_id bigint"
 
 
+def session_with(spark: SparkSession, state_partitions: int | None) -> SparkSession:
+    """A session of its own with the settings of ``spark``, but for the number of partitions that hold state."""
+    session = spark.newSession()
+    for setting in spark.sql("SET").collect():
+        if spark.conf.isModifiable(setting["key"]):
+            session.conf.set(setting["key"], setting["value"])
+    if state_partitions is not None:
+        session.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    return session
+
+
 def rating_event_stream(
     spark: SparkSession, source: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
@@ -126,7 +137,8 @@ def start_rating_stats(
     kept by every restart; by default the session's shuffle partition count
     is used.
     """
-    updates = rating_stats_updates(rating_event_stream(spark, source, max_files_per_trigger))
+    session = session_with(spark, state_partitions)
+    updates = rating_stats_updates(rating_event_stream(session, source, max_files_per_trigger))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         (
@@ -140,16 +152,7 @@ def start_rating_stats(
         .option("checkpointLocation", progress)
         .foreachBatch(write_batch)
     )
-    if state_partitions is None:
-        return _trigger(writer, available_now, interval).start()
-    # A streaming query plans with a copy of the session's settings taken when
-    # it starts, so the partition count is set only around the start.
-    previous = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
-    try:
-        return _trigger(writer, available_now, interval).start()
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", previous)
+    return _trigger(writer, available_now, interval).start()
 
 
 def read_rating_stats(spark: SparkSession, table: str) -> DataFrame:

@@ -9,7 +9,7 @@ from decimal import Decimal
 
 import duckdb
 
-RAW_TABLES = ("movie_meta", "credit_rows", "rating_rows", "search_requests")
+RAW_TABLES = ("movie_meta", "credit_rows", "rating_rows", "search_requests", "rating_arrivals")
 FLOAT_DIGITS = 9
 
 
