@@ -43,7 +43,7 @@ PRIOR = 50.0
 #: Weight of what word pairs tell, in occurrences of the two words before.
 BACKING = 20.0
 #: Tokens of a shard, on average, and the most partitions that shards are spread over.
-SHARD_TOKENS, MOST_PARTITIONS = 2_500_000, 20_000
+SHARD_TOKENS, MOST_PARTITIONS = 1_250_000, 20_000
 #: A word with more than one in so many training tokens is dealt by its pairs; there are fewer such words than this.
 FREQUENT = 65_536
 #: The same for pairs and runs of three.
