@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from data_location import data_dir
 from handmade import raw_tables
@@ -196,6 +198,16 @@ def test_request_matches_hand_worked(spark, catalog):
     }
 
 
+def test_request_matches_shuffles_no_pairs(spark, catalog):
+    """Pairs of requests and items outgrow both tables, so no exchange may hold them."""
+    asked = [(i, "Ann Lee, bo kim, cy poe", "drama, Comedy, romance") for i in range(50)]
+    found = request_matches(catalog, spark.createDataFrame(asked, "request_id bigint, names string, genres string"))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    exchanged = re.findall(r"hashpartitioning\(([^)]*)\)", plan)
+    assert exchanged and not [e for e in exchanged if "request_id" in e and "movieId" in e]
+    assert found.count() == found.select("request_id", "movieId").distinct().count() == 150
+
+
 def test_popular_term_is_dealt_to_many_tasks(spark):
     index = spark.range(2000).select(F.col("id").alias("movieId"), F.lit("Drama").alias("genre"))
     terms = spark.createDataFrame([(1, "Drama"), (2, "Drama"), (3, "Comedy")], "request_id bigint, term string")
