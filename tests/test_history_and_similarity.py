@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import math
 import random
+import re
 from collections import defaultdict
 from datetime import date, datetime, timedelta
 
+import pyarrow as pa
 import pytest
 from handmade import MOVIE_SCHEMA
 
+from catalog_rank.operators import similarity
 from catalog_rank.operators.rating_history import before_each_rating, trending_movies
 from catalog_rank.operators.similarity import similar_movies, twin_movies
 from catalog_rank.operators.text_search import text_search
@@ -116,6 +119,35 @@ def test_movies_rated_alike(spark):
     assert found == wanted and len(found) > 30
 
 
+def test_pairs_of_movies_are_not_shuffled(spark):
+    """One user's list makes pairs by the square of its length, so no exchange may hold them before they are counted."""
+    rows = [(u, m, float((u * m) % 7), START) for u in range(6) for m in range(400)]
+    taken = similar_movies(spark.createDataFrame(rows, EVENTS), 2)
+    plan = taken._jdf.queryExecution().executedPlan().toString()
+    assert "MapInArrow" in plan and not re.search(r"hashpartitioning\(movieId#\w+, other_id", plan)
+    assert taken.where("n_users = 6").count() == taken.count() > 400
+
+
+@pytest.mark.parametrize("at_once", [1, 7, 50])
+def test_lists_of_users_in_small_parts(spark, monkeypatch, at_once):
+    """However few ratings are paired at once, the sums are those of all."""
+    rated = [[(5, 1.0), (3, 4.0), (8, 2.5)], [(3, 1.0), (8, 5.0)], [(5, 2.0), (8, 3.0), (9, 1.0), (3, 0.5)]]
+    means = [sum(r for _, r in user) / len(user) for user in rated]
+    kind = pa.list_(pa.struct([("movieId", pa.int64()), ("rating", pa.float64())]))
+    lists = pa.array([[{"movieId": m, "rating": r} for m, r in user] for user in rated], kind)
+    monkeypatch.setattr(similarity, "SENT", at_once)
+    monkeypatch.setattr(similarity, "PAIRED", at_once)
+    sent = [r for b in similarity._send(2)(iter([pa.RecordBatch.from_arrays([lists, pa.array(means)], ["rated", "mean"])])) for r in b.to_pylist()]
+    batch = pa.RecordBatch.from_pylist(sorted(sent, key=lambda r: r["group"]), similarity.RATED_SCHEMA)
+    found = {(r["movieId"], r["other_id"]): (r["n_users"], r["product"]) for b in similarity._pair(2, 1)(iter([batch])) for r in b.to_pylist()}
+    wanted = defaultdict(lambda: (0, 0.0))
+    for user, mean in zip(rated, means, strict=True):
+        for i, (a, x) in enumerate(user):
+            for b, y in user[i + 1 :]:
+                wanted[a, b] = (wanted[a, b][0] + 1, wanted[a, b][1] + (x - mean) * (y - mean))
+    assert found == {k: (n, pytest.approx(p)) for k, (n, p) in wanted.items() if p > 0} and found
+
+
 def test_nearly_equal_casts(spark):
     rng = random.Random(9)
     casts = {i: set(rng.sample(range(60), rng.randrange(3, 14))) for i in range(120)}
