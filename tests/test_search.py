@@ -11,6 +11,7 @@ from oracle import normalize
 from pyspark.sql import functions as F
 
 from catalog_rank.operators.batch import normalize_terms, request_matches, search_batch, with_terms
+from catalog_rank.operators.index import genre_index
 from catalog_rank.operators.match import (
     Request,
     candidates,
@@ -22,6 +23,7 @@ from catalog_rank.operators.match import (
 )
 from catalog_rank.operators.rank import search
 from catalog_rank.plans.catalog_job import catalog_in_memory
+from catalog_rank.sources.catalog import Catalog
 from catalog_rank.sources.raw import read_raw_table
 
 
@@ -137,6 +139,41 @@ def test_batch_equals_single_search_on_test_tables(spark):
         assert sorted(batch.get(r.request_id, [])) == sorted(single), r.request_id
 
 
+def test_batch_with_many_terms_equals_single_search(spark, catalog):
+    """One term more than lists are kept for, of either kind."""
+    names, genres = "Ann Lee, Bo Kim, Cy Poe, Nobody, No One", "Drama, Romance, Comedy, Noir Musical, Western"
+    asked = [(1, names, "Drama", 3), (2, "Cy Poe", genres, 2), (3, names, genres, 4), (4, "Ann Lee, Bo Kim", "Drama", 1)]
+    requests = spark.createDataFrame(asked, "request_id long, names string, genres string, top_k int")
+    found = [tuple(r) for r in search_batch(catalog, requests).collect()]
+    single = [(i, *r) for i, n, g, k in asked for r in search(catalog, Request.parse(n, g), k).collect()]
+    assert sorted(found) == sorted(single)
+
+
+def shuffled_rows(plan) -> int:
+    """Rows that an executed plan wrote to its shuffles."""
+    if plan.getClass().getSimpleName() == "AdaptiveSparkPlanExec":
+        return shuffled_rows(plan.executedPlan())
+    if plan.getClass().getSimpleName().endswith("QueryStageExec"):
+        return shuffled_rows(plan.plan())
+    written = plan.metrics().get("shuffleRecordsWritten")
+    below = plan.children()
+    return (written.get().value() if written.isDefined() else 0) + sum(shuffled_rows(below.apply(i)) for i in range(below.size()))
+
+
+def test_batch_shuffles_no_pairs_of_popular_names(spark):
+    """Two names credited together on every item, asked for by many: requests times items would be 120,000 rows."""
+    items = spark.range(600).select(F.col("id").alias("movieId"))
+    movies = items.selectExpr(
+        "movieId", "'Made up' title", "2000 year", "array('Drama') genres", "double(movieId % 10) vote_average", "1L vote_count"
+    )
+    names = items.selectExpr("explode(array('ann lee', 'bo kim')) name_key", "movieId", "true is_cast", "false is_crew")
+    made_up = Catalog(movies, None, genre_index(movies), names, None)
+    requests = spark.range(200).selectExpr("id request_id", "'Ann Lee, Bo Kim' names", "'Drama' genres", "2 top_k")
+    found = search_batch(made_up, requests)
+    assert {(r.request_id, r.rank, r.movieId) for r in found.collect()} == {(i, k, 10 * k - 1) for i in range(200) for k in (1, 2)}
+    assert 0 < shuffled_rows(found._jdf.queryExecution().executedPlan()) < 60_000
+
+
 def test_normalized_terms_of_request_table(spark):
     requests = spark.createDataFrame(
         [(1, "Drama, drama, ,", "Drama, drama, ,", 1), (2, None, "", 1)],
